@@ -159,7 +159,8 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     lets each map task drop old rows before the shuffle.
     """
     now = as_of if now is None else now
-    df = scan_metrics(metrics, batch, as_of, p.days, until).where(F.col("metric_name").isNotNull())
+    carried = tuple(c for c in (*keys, *keep) if c in metrics.columns)
+    df = scan_metrics(metrics, batch, as_of, p.days, until, carried).where(F.col("metric_name").isNotNull())
     if p.max_n is not None:
         df = trim_to_newest(df, p.max_n + p.n_lags + 1, keys, dense=True)
     w = _w(keys)
@@ -180,7 +181,8 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     ts = F.col("metric_timestamp")
     diffs = [(F.col(f"x_metric_value_lag{k}") - F.col(f"x_metric_value_lag{k + 1}")).alias(f"x_metric_value_lag{k}_diff")
              for k in range(p.n_lags + 1)]
-    extra = [c for c in keep if c not in ("metric_timestamp", "metric_name", "metric_value")]
+    extra = [c for c in dict.fromkeys((*keep, *[k for k in keys if k != "metric_name"]))
+             if c not in ("metric_timestamp", "metric_name", "metric_value")]
     return df.select(
         *extra, "metric_timestamp", "metric_name", "metric_value", *diffs,
         *hour_one_hot_cols(ts), *dayofweek_one_hot_cols(ts),

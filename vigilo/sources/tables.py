@@ -46,7 +46,7 @@ def since(df: DataFrame, start: dt.datetime, until: dt.datetime | None = None,
 
 
 def scan_metrics(metrics: DataFrame, batch: str | None, as_of: dt.datetime, days: int | None,
-                 until: dt.datetime | None = None) -> DataFrame:
+                 until: dt.datetime | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One batch's points with ``metric_timestamp >= as_of - days``.
 
     The bound is inclusive and there is no upper bound unless ``until`` is
@@ -60,4 +60,5 @@ def scan_metrics(metrics: DataFrame, batch: str | None, as_of: dt.datetime, days
         df = since(df, as_of - dt.timedelta(days=days), until)
     elif until is not None:
         df = df.where(F.col("metric_timestamp") <= ts_lit(until))
-    return df.select("metric_timestamp", "metric_batch_name", "metric_name", "metric_value")
+    base = ["metric_timestamp", "metric_batch_name", "metric_name", "metric_value"]
+    return df.select(*base, *[c for c in extra if c not in base])
