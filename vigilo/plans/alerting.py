@@ -94,10 +94,17 @@ def alert_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH, params
     return A.alert(m, s, batch, params, as_of, now)
 
 
+def firing_rows(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+                as_of: dt.datetime = REPORT_HOUR, now: dt.datetime | None = None) -> DataFrame:
+    """The rows ``alert_metrics`` returns, without the final sort (for further per-metric work)."""
+    m, s = _tables(spark, root)
+    return A.alert(m, s, batch, params, as_of, now, order=False)
+
+
 def alert_offsets(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
                   as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Alert rows numbered from the newest: 0, -1, -2, ..."""
-    rows = alert_metrics(spark, root, batch, params, as_of)
+    rows = firing_rows(spark, root, batch, params, as_of)
     return offsets(rows).select("metric_timestamp", "metric_batch_name", "metric_name", "metric_value", "offset")
 
 
@@ -106,12 +113,6 @@ def offsets(rows: DataFrame) -> DataFrame:
     return rows.withColumn("offset", (F.lit(1) - F.row_number().over(w)).cast("int"))
 
 
-def alert_check(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
-                as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
-    """One verdict row: how many metrics fire, and 'alert' or 'ok'."""
-    return verdict(alert_metrics(spark, root, batch, params, as_of, None))
-
-
 def verdict(rows: DataFrame) -> DataFrame:
     agg = rows.agg(F.count_distinct("metric_name").alias("n_firing"))
     return agg.select(F.col("n_firing").cast("bigint").alias("n_firing"),
