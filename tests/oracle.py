@@ -19,11 +19,13 @@ def duck(sql: str, root: str) -> pd.DataFrame:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols)
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -39,6 +41,10 @@ def _norm_value(v):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

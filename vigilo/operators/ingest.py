@@ -130,27 +130,27 @@ def daily_batch(events: DataFrame, batch: str = "app_daily") -> DataFrame:
                                        signup_churn_ratio(events, batch).drop("metric_batch_name")), batch)
 
 
-def late_deliveries(events: DataFrame, delay_seconds: int = 300) -> DataFrame:
+def late_deliveries(events: DataFrame, delay_seconds: int = 300, bucket_seconds: int = 60) -> DataFrame:
     """Deliveries a stream with a ``delay_seconds`` watermark on event time may drop.
 
     Deliveries arrive in ``received_at`` order; one is late when its
     ``event_ts`` is more than the delay before the greatest ``event_ts`` among
-    deliveries received strictly earlier. The running maximum is a global
-    ordered scan, computed in three distributed steps: range-partition by
-    ``received_at``; per partition, the maximum up to each row; then each
-    partition adds the maximum of all earlier partitions, a table with one
-    row per partition.
+    deliveries received strictly earlier. That running maximum is a global
+    ordered scan, computed in distributed steps: deliveries fall into
+    fixed ``received_at`` buckets; within a bucket, a window gives the maximum
+    over earlier rows; a per-bucket table (one row per bucket, bounded by the
+    time span, not by the data volume) gives the maximum over all earlier
+    buckets, and is broadcast back.
     """
     ev = events.select("event_id", "event_ts", "received_at")
-    n_parts = max(1, int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = ev.repartitionByRange(n_parts, "received_at").withColumn("_part", F.spark_partition_id())
-    # maximum event_ts over rows received strictly earlier within the partition
-    w = Window.partitionBy("_part").orderBy(F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max("event_ts").over(w))
-    part_max = ranged.groupBy("_part").agg(F.max("event_ts").alias("_pmax"))
-    wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    prior = part_max.withColumn("_prior_max", F.max("_pmax").over(wp)).select("_part", "_prior_max")
-    j = local.join(F.broadcast(prior), "_part", "left")
+    micros = F.unix_micros("received_at")
+    ev = ev.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    w = Window.partitionBy("_bucket").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    local = ev.withColumn("_local_max", F.max("event_ts").over(w))
+    per_bucket = ev.groupBy("_bucket").agg(F.max("event_ts").alias("_bmax"))
+    wp = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.withColumn("_prior_max", F.max("_bmax").over(wp)).select("_bucket", "_prior_max")
+    j = local.join(F.broadcast(prior), "_bucket", "left")
     seen = F.greatest(F.col("_local_max"), F.col("_prior_max"))
     behind = F.timestamp_diff("SECOND", F.col("event_ts"), seen)
     late = j.where(seen.isNotNull() & (F.col("event_ts") < seen - F.expr(f"INTERVAL {delay_seconds} SECONDS")))

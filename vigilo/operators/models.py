@@ -227,28 +227,38 @@ def score_raw(vectors: DataFrame, models: DataFrame, chunk_rows: int = CHUNK_ROW
              .applyInPandas(score_group, out_schema))
 
 
-def match_models(vectors: DataFrame, models: DataFrame, on_missing: str = "error") -> DataFrame:
+def match_models(vectors: DataFrame, model_names: DataFrame, on_missing: str = "error") -> DataFrame:
     """Keep the feature rows whose metric has a model.
 
-    ``on_missing="error"`` fails the job naming up to ten metrics without a
-    model; ``"skip"`` leaves them out. Only the missing names (a small,
-    bounded sample) reach the Spark driver.
+    ``model_names`` lists the metrics with a model. For models fitted in the
+    same job pass the names of the training vectors rather than the fitted
+    table, so the check does not run the fits. ``on_missing="error"`` fails
+    the job naming up to ten metrics without a model; ``"skip"`` leaves them
+    out. Only the missing names (a small, bounded sample) reach the Spark
+    driver.
     """
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
+    model_names = model_names.select("metric_name")
     if on_missing == "error":
-        missing = vectors.select("metric_name").join(models.select("metric_name"), "metric_name", "left_anti")
+        missing = vectors.select("metric_name").join(model_names, "metric_name", "left_anti")
         names = [r[0] for r in missing.distinct().limit(10).collect()]
         if names:
             raise RuntimeError(f"no model for metrics: {names}")
         return vectors
-    return vectors.join(models.select("metric_name"), "metric_name", "left_semi")
+    return vectors.join(model_names, "metric_name", "left_semi")
 
 
 def score_forests(vectors: DataFrame, models: DataFrame, on_missing: str = "error",
-                  expected_cols: Sequence[str] | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Scores of every feature row in the ``metrics_scored`` layout."""
-    vectors = match_models(vectors, models, on_missing)
+                  expected_cols: Sequence[str] | None = None, chunk_rows: int = CHUNK_ROWS,
+                  model_names: DataFrame | None = None) -> DataFrame:
+    """Scores of every feature row in the ``metrics_scored`` layout.
+
+    ``model_names`` (default: the names in ``models``) lists the metrics that
+    have a model; see ``match_models``.
+    """
+    names = models.select("metric_name") if model_names is None else model_names
+    vectors = match_models(vectors, names, on_missing)
     raw = score_raw(vectors, models, chunk_rows, expected_cols)
     return to_scores(raw)
 

@@ -20,7 +20,7 @@ from vigilo import schemas
 from vigilo.config import AlertParams, FeatureParams
 from vigilo.operators import reports as R
 from vigilo.plans.defaults import REPORT_DAY, REPORT_HOUR, WEB_ALERT, WEB_BATCH, WEB_TRAIN
-from vigilo.plans.modeling import FOREST, fit
+from vigilo.plans.modeling import FOREST, fit_with_names
 from vigilo.sources.tables import read_table, table_path
 from vigilo.streaming import jobs as S
 
@@ -49,9 +49,10 @@ def stream_score_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH,
                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Score every newly arrived point of a batch with its metric's latest model and stored history."""
     metrics = read_table(spark, root, "metrics")
-    models = fit(metrics, batch, WEB_TRAIN, FOREST, as_of)
+    models, names = fit_with_names(metrics, batch, WEB_TRAIN, FOREST, as_of)
     out, checkpoint = _folders(spark, "stream-score", out, checkpoint)
-    S.stream_score(spark, table_path(root, "metrics"), models, out, checkpoint, batch, params, as_of)
+    S.stream_score(spark, table_path(root, "metrics"), models, out, checkpoint, batch, params, as_of,
+                   model_names=names)
     return _read_sink(spark, out, schemas.SCORES)
 
 

@@ -81,7 +81,8 @@ def stream_ingest(spark: SparkSession, events_path: str, out: str, checkpoint: s
 
 
 def score_new_points(new_points: DataFrame, history: DataFrame, models: DataFrame, batch: str | None,
-                     params: FeatureParams, as_of: dt.datetime, on_missing: str = "skip") -> DataFrame:
+                     params: FeatureParams, as_of: dt.datetime, on_missing: str = "skip",
+                     model_names: DataFrame | None = None) -> DataFrame:
     """Scores of the new points, with features built over the stored history of their metrics."""
     names = new_points.select("metric_name").distinct()
     hist = history.join(names, "metric_name", "left_semi")
@@ -89,11 +90,12 @@ def score_new_points(new_points: DataFrame, history: DataFrame, models: DataFram
     v = FT.finite_features(FT.feature_vectors(f, FT.feature_names(params), keep=["metric_batch_name"]))
     v = v.join(new_points.select("metric_name", "metric_timestamp").distinct(),
                ["metric_name", "metric_timestamp"], "left_semi")
-    return MD.score_forests(v, models, on_missing, FT.feature_names(params))
+    return MD.score_forests(v, models, on_missing, FT.feature_names(params), model_names=model_names)
 
 
 def stream_score(spark: SparkSession, metrics_path: str, models: DataFrame, out: str, checkpoint: str,
-                 batch: str | None, params: FeatureParams, as_of: dt.datetime, wait: bool = True):
+                 batch: str | None, params: FeatureParams, as_of: dt.datetime, wait: bool = True,
+                 model_names: DataFrame | None = None):
     """Score each micro-batch of new points from ``metrics_path`` into ``out/batch_id=<id>``."""
     schema = spark.read.parquet(metrics_path).schema
     stream = spark.readStream.schema(schema).parquet(source_path(metrics_path))
@@ -102,7 +104,7 @@ def stream_score(spark: SparkSession, metrics_path: str, models: DataFrame, out:
 
     def score_batch(new_points: DataFrame, batch_id: int) -> None:
         history = spark.read.parquet(metrics_path)
-        scores = score_new_points(new_points, history, models, batch, params, as_of)
+        scores = score_new_points(new_points, history, models, batch, params, as_of, model_names=model_names)
         scores.withColumn("metric_date", F.to_date("metric_timestamp")).write.mode("overwrite").parquet(
             os.path.join(out, f"batch_id={batch_id}"))
 
