@@ -17,8 +17,8 @@ def spark():
     s = build_session("local[4]", shuffle_partitions=8, extra={
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
-    s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 

@@ -28,7 +28,8 @@ from vigilo.streaming import jobs as S
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     if out is not None and checkpoint is not None:
         return out, checkpoint
-    fallback = None if spark.conf.get("spark.checkpoint.dir", None) else tempfile.mkdtemp(prefix="vigilo-checkpoints-")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    fallback = None if configured else tempfile.mkdtemp(prefix="vigilo-checkpoints-")
     base = S.work_folder(spark, name, fallback=fallback)
     return out or os.path.join(base, "sink"), checkpoint or os.path.join(base, "checkpoint")
 

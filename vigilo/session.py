@@ -46,17 +46,16 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` or the context's checkpoint dir.
 
-    When the session has none (local tests), ``fallback`` is installed and
-    returned. On a cluster the setting must point at shared storage.
+    Only when neither is set (local runs and tests) is ``fallback`` installed
+    as the context's checkpoint dir. On a cluster the setting must name
+    shared storage.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir() or fallback
