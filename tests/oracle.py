@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -18,7 +19,8 @@ def duck(sql: str, root: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            # loaded into memory: predicates on NaN pushed into the Parquet scan go wrong
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return pd.DataFrame(cur.fetchall(), columns=cols)
@@ -29,6 +31,8 @@ def _norm_value(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
     if isinstance(v, (float, np.floating)):
         return round(float(v), 9)
     if isinstance(v, (np.integer,)):

@@ -33,25 +33,25 @@ def union_metrics(*frames: DataFrame) -> DataFrame:
     return out
 
 
+# Order of the copies of one event id: earliest delivery first; copies tied on
+# received_at are ordered by their payload so the pick does not depend on input order.
+DELIVERY_ORDER = ("received_at", "event_ts", "event_name", "source", "amount", "user_id")
+
+
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its earliest delivery by ``received_at``.
 
     Repeated deliveries usually sit next to each other in time, so Spark's
     partial top-1 per task drops most copies before the shuffle.
     """
-    w = Window.partitionBy("event_id").orderBy(F.col("received_at").asc())
+    order = [F.col(c).asc_nulls_first() for c in DELIVERY_ORDER if c in events.columns]
+    w = Window.partitionBy("event_id").orderBy(*order)
     return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_events(events: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per event id with the given payload columns (copies share their payload)."""
-    return events.groupBy("event_id").agg(*[F.first(c).alias(c) for c in cols if c != "event_id"])
-
-
 def money_amounts(events: DataFrame) -> DataFrame:
-    """Purchase and refund events, one per id, with their amount read as a number."""
-    ev = events.where(F.col("event_name").isin(*MONEY_EVENTS))
-    ev = distinct_events(ev, ["event_name", "amount", "event_ts", "user_id"])
+    """Purchase and refund events, one per id (its first delivery), with their amount read as a number."""
+    ev = deduplicate_events(events.where(F.col("event_name").isin(*MONEY_EVENTS)))
     return ev.select("event_id", "event_name", F.col("amount").alias("amount_text"),
                      parse_amount(F.col("amount")).alias("amount"),
                      amount_decimal(F.col("amount")).alias("amount_dec"), "event_ts", "user_id")
@@ -110,7 +110,7 @@ def hourly_batch(events: DataFrame, batch: str = "app_hourly") -> DataFrame:
     purchases over pageviews of the same hour, where both exist.
     """
     t = hour_end(F.col("event_ts"))
-    counts = event_counts(events, t)
+    counts = event_counts(deduplicate_events(events), t)
     count_rows = counts.select("metric_timestamp",
                                F.concat(F.col("event_name"), F.lit("_count_last1h")).alias("metric_name"),
                                F.col("n").cast("double").alias("metric_value"))
