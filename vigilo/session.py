@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (hours and weekdays of metric
-# timestamps are UTC by definition) and adaptive query execution.
+# timestamps are UTC by definition), adaptive query execution, and a per-group
+# limit threshold high enough that newest-N cuts of up to 100k ranks still run
+# before the shuffle.
 REQUIRED_CONF = {
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -45,6 +48,13 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply the runtime settings jobs rely on to a session built elsewhere."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.optimizer.windowGroupLimitThreshold",
+                "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        spark.conf.set(key, REQUIRED_CONF[key])
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir`` or the context's checkpoint dir.
 
