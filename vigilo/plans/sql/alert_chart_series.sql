@@ -15,7 +15,7 @@ WITH pts AS (
     SELECT *, avg(p) OVER (PARTITION BY metric_name ORDER BY rk RANGE BETWEEN CURRENT ROW AND 3 FOLLOWING) AS smooth
     FROM ranked
 ), flagged AS (
-    SELECT *, CASE WHEN NOT (smooth = 'nan'::DOUBLE) AND smooth >= 0.8 THEN 1 ELSE 0 END AS status
+    SELECT *, CASE WHEN NOT (CAST(smooth AS VARCHAR) IN ('nan', '-nan')) AND smooth >= 0.8 THEN 1 ELSE 0 END AS status
     FROM smoothed WHERE rk <= 72
 ), gates AS (
     SELECT metric_name, max(CASE WHEN rk <= 1 THEN status ELSE 0 END) AS has_alert, count(*) AS n_obs,
@@ -24,6 +24,6 @@ WITH pts AS (
 ), firing AS (
     SELECT f.* FROM flagged f JOIN gates g ON f.metric_name = g.metric_name
     WHERE g.has_alert = 1 AND g.n_obs >= 14 AND date_sub('hour', g.newest, TIMESTAMPTZ '2026-12-01 00:00:00+00') <= 24
-      AND NOT (f.metric_value = 'nan'::DOUBLE)
+      AND NOT (CAST(f.metric_value AS VARCHAR) IN ('nan', '-nan'))
 )
 SELECT metric_name, metric_timestamp, metric_value, row_number() OVER (PARTITION BY metric_name ORDER BY metric_timestamp, metric_value) AS x, smooth AS prob_anomaly_smooth, status AS alert_status, 0.8::DOUBLE AS threshold FROM firing

@@ -15,7 +15,7 @@ WITH pts AS (
     FROM ranked
 ), thr AS (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS threshold
 ), flagged AS (
-    SELECT s.*, t.threshold, CASE WHEN NOT (smooth = 'nan'::DOUBLE) AND smooth >= t.threshold THEN 1 ELSE 0 END AS status
+    SELECT s.*, t.threshold, CASE WHEN NOT (CAST(smooth AS VARCHAR) IN ('nan', '-nan')) AND smooth >= t.threshold THEN 1 ELSE 0 END AS status
     FROM smoothed s, thr t WHERE rk <= 72
 ), gates AS (
     SELECT threshold, metric_name, max(CASE WHEN rk <= 1 THEN status ELSE 0 END) AS has_alert, count(*) AS n_obs,
@@ -24,7 +24,7 @@ WITH pts AS (
 ), firing AS (
     SELECT f.* FROM flagged f JOIN gates g ON f.metric_name = g.metric_name AND f.threshold = g.threshold
     WHERE g.has_alert = 1 AND g.n_obs >= 14 AND date_sub('hour', g.newest, TIMESTAMPTZ '2026-12-01 00:00:00+00') <= 24
-      AND NOT (f.metric_value = 'nan'::DOUBLE)
+      AND NOT (CAST(f.metric_value AS VARCHAR) IN ('nan', '-nan'))
 ), agg AS (
     SELECT threshold, count(DISTINCT metric_name) AS n_firing, sum(status) AS n_flagged FROM firing GROUP BY threshold
 )
