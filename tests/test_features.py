@@ -64,3 +64,40 @@ def test_newest_n_cut_is_exact_with_ties(spark):
 
     assert key(got) == key(ranked)
     assert got.count() > 0
+
+
+def test_chunked_lags_equal_whole_series_window(spark):
+    import random
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for name in ("hot", "cold", None):
+        n = 400 if name == "hot" else 25
+        for i in range(n):
+            t = base + dt.timedelta(minutes=rnd.choice([0, 0, 1, 7, 59, 61, 180]) + 5 * (i // 3))
+            v = rnd.choice([1.0, 2.0, 2.0, float(i), float("nan")])
+            rows.append((t, "b", name, v))
+    rows += rows[:10]  # exact repeats
+    m = spark.createDataFrame(rows, schemas.METRICS)
+    got = FT.chunked_lags(m, 2, chunk_seconds=900)
+    exp = FT.value_lags(m, 2)
+    cols = ["metric_name", "metric_timestamp", "metric_value"] + [f"x_metric_value_lag{k}" for k in range(4)]
+
+    def key(df):
+        return sorted((tuple("nan" if isinstance(x, float) and x != x else x for x in r)
+                       for r in df.select(*cols).collect()), key=repr)
+
+    assert key(got) == key(exp)
+
+
+def test_long_series_path_gives_the_same_feature_rows(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = [(base + dt.timedelta(minutes=3 * i), "b", "m", float(i % 11)) for i in range(300)]
+    rows += [(base + dt.timedelta(hours=i), "b", "n", float(i)) for i in range(12)]
+    m = spark.createDataFrame(rows, schemas.METRICS)
+    p = FeatureParams(n_lags=2, max_n=None, days=30, max_age_h=1000)
+    as_of = base + dt.timedelta(days=1)
+    short = FT.build_features(m, "b", p, as_of)
+    chunked = FT.build_features(m, "b", p, as_of, long_series_rows=50)
+    assert sorted(map(tuple, short.collect())) == sorted(map(tuple, chunked.collect()))
+    assert short.count() == 300 - 3 + 12 - 3

@@ -69,6 +69,50 @@ def value_lags(df: DataFrame, n_lags: int, keys: Sequence[str] = METRIC_KEY) ->
     return df.select("*", *cols)
 
 
+CHUNK_SECONDS = 3600
+
+
+def chunked_lags(df: DataFrame, n_lags: int, keys: Sequence[str] = METRIC_KEY,
+                 chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """``x_metric_value_lag{k}``, k = 0..n_lags + 1, without a window over a whole series.
+
+    Rows fall into fixed time chunks per metric. Lags are taken inside each
+    chunk (one task per chunk, so a hot series spreads over many tasks);
+    only the first ``n_lags + 1`` rows of a chunk can reach back into earlier
+    chunks. Those come from a per-metric window over the chunk edges (the
+    first and last ``n_lags + 1`` rows of every chunk), a table of at most
+    ``2 (n_lags + 1)`` rows per chunk. Every row's predecessors within
+    ``n_lags + 1`` positions are in that edge table, so the result equals a
+    window over the whole series (rows in time order, ties by value).
+    """
+    k = n_lags + 1
+    ts, v = F.col("metric_timestamp"), F.col("metric_value")
+    chunk = F.floor(F.unix_micros("metric_timestamp") / F.lit(chunk_seconds * 1_000_000)).cast("long")
+    x = df.withColumn("_chunk", chunk)
+    wc = Window.partitionBy(*keys, "_chunk")
+    asc = wc.orderBy(ts.asc(), v.asc())
+    x = x.withColumn("_pos", F.row_number().over(asc)).withColumn("_cnt", F.count(F.lit(1)).over(wc))
+    x = x.select("*", *[F.lag("metric_value", j).over(asc).alias(f"_local{j}") for j in range(1, k + 1)])
+    edges = x.where((F.col("_pos") <= k) | (F.col("_pos") > F.col("_cnt") - k)).select(
+        *keys, "_chunk", "_pos", "metric_value")
+    ew = Window.partitionBy(*keys).orderBy("_chunk", "_pos")
+    edge_lags = edges.select(*keys, "_chunk", "_pos",
+                             *[F.lag("metric_value", j).over(ew).alias(f"_edge{j}") for j in range(1, k + 1)])
+    edge_lags = edge_lags.where(F.col("_pos") <= k).select(
+        *[F.col(c).alias(f"_e_{c}") for c in (*keys, "_chunk", "_pos")], *[f"_edge{i}" for i in range(1, k + 1)])
+    # null-safe on the keys: rows with a null name form a series of their own
+    cond = None
+    for c in (*keys, "_chunk", "_pos"):
+        eq = x[c].eqNullSafe(edge_lags[f"_e_{c}"])
+        cond = eq if cond is None else cond & eq
+    j = x.join(edge_lags, cond, "left").drop(*[f"_e_{c}" for c in (*keys, "_chunk", "_pos")])
+    lags = [F.col("metric_value").alias("x_metric_value_lag0")]
+    lags += [F.when(F.col("_pos") > F.lit(i), F.col(f"_local{i}")).otherwise(F.col(f"_edge{i}"))
+             .alias(f"x_metric_value_lag{i}") for i in range(1, k + 1)]
+    helper = ["_chunk", "_pos", "_cnt", *[f"_local{i}" for i in range(1, k + 1)], *[f"_edge{i}" for i in range(1, k + 1)]]
+    return j.select(*[c for c in j.columns if c not in helper], *lags)
+
+
 def diff_names(n_lags: int) -> list[str]:
     return [f"x_metric_value_lag{k}_diff" for k in range(n_lags + 1)]
 
@@ -141,9 +185,19 @@ def complete_lags(n_lags: int) -> Column:
     return cond
 
 
+LONG_SERIES_ROWS = 1_000_000
+
+
+def has_long_series(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any series has more than ``limit`` rows (one small aggregation job)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return len(counts.where(F.col("_n") > F.lit(limit)).limit(1).collect()) > 0
+
+
 def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_of: dt.datetime,
                    now: dt.datetime | None = None, until: dt.datetime | None = None,
-                   keys: Sequence[str] = METRIC_KEY, keep: Sequence[str] = ()) -> DataFrame:
+                   keys: Sequence[str] = METRIC_KEY, keep: Sequence[str] = (),
+                   long_series_rows: int = LONG_SERIES_ROWS) -> DataFrame:
     """Feature rows of one batch (or all batches when ``batch`` is None).
 
     Reads points with ``metric_timestamp >= as_of - p.days`` (no upper bound
@@ -157,10 +211,18 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     holds every kept row and all of its lag rows, and rank and newest time
     are unchanged on it, so the cut is exact even with tied timestamps; it
     lets each map task drop old rows before the shuffle.
+
+    Without ``max_n`` every row is kept. When some series in the lookback has
+    more than ``long_series_rows`` rows (measured by one aggregation), lags
+    are computed by time chunks (``chunked_lags``) so that no task holds a
+    whole series; otherwise one window per series is cheaper. Both give the
+    same rows.
     """
     now = as_of if now is None else now
     carried = tuple(c for c in (*keys, *keep) if c in metrics.columns)
     df = scan_metrics(metrics, batch, as_of, p.days, until, carried).where(F.col("metric_name").isNotNull())
+    if p.max_n is None and has_long_series(df, keys, long_series_rows):
+        return _features_of_all_rows(df, p, now, keys, keep)
     if p.max_n is not None:
         df = trim_to_newest(df, p.max_n + p.n_lags + 1, keys, dense=True)
     w = _w(keys)
@@ -177,7 +239,24 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     keep_cond = keep_cond & (hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.lit(p.max_age_h))
     if p.max_n is not None:
         keep_cond = keep_cond & (F.col("metric_recency_rank") <= F.lit(p.max_n))
-    df = df.where(keep_cond)
+    return _feature_columns(df.where(keep_cond), p, keys, keep)
+
+
+def _features_of_all_rows(df: DataFrame, p: FeatureParams, now: dt.datetime, keys: Sequence[str],
+                          keep: Sequence[str]) -> DataFrame:
+    """Feature rows without a newest-N limit: chunked lags and a per-metric freshness table.
+
+    The newest time per metric is a partial aggregation (one row per metric),
+    joined back on the metric key; no step sorts a whole series in one task.
+    """
+    lagged = chunked_lags(df, p.n_lags, keys)
+    newest = df.groupBy(*keys).agg(F.max("metric_timestamp").alias("metric_last_updated"))
+    fresh = newest.where(hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.lit(p.max_age_h))
+    out = lagged.join(fresh.select(*keys), list(keys), "left_semi").where(complete_lags(p.n_lags))
+    return _feature_columns(out, p, keys, keep)
+
+
+def _feature_columns(df: DataFrame, p: FeatureParams, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
     ts = F.col("metric_timestamp")
     diffs = [(F.col(f"x_metric_value_lag{k}") - F.col(f"x_metric_value_lag{k + 1}")).alias(f"x_metric_value_lag{k}_diff")
              for k in range(p.n_lags + 1)]
