@@ -275,6 +275,18 @@ def feature_vectors(features: DataFrame, cols: Sequence[str], keep: Sequence[str
                            F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
 
 
+def finite_rows(features: DataFrame, n_lags: int) -> DataFrame:
+    """Drop feature rows with a NaN or infinite difference; models refuse them.
+
+    Calendar columns are always finite, so only the differences are tested,
+    column by column (code-generated, unlike a lambda over an array).
+    """
+    cond = F.lit(True)
+    for c in diff_names(n_lags):
+        cond = cond & is_finite(F.col(c))
+    return features.where(cond)
+
+
 def finite_features(vectors: DataFrame) -> DataFrame:
     """Drop rows with a NaN or infinite feature; models refuse them."""
     return vectors.where(F.forall("features", lambda x: is_finite(x)))

@@ -33,6 +33,7 @@ from vigilo.operators import forest as FO
 MODEL_TYPES = ("iforest",)
 FULL_FIT_ROWS = 200_000
 CHUNK_ROWS = 20_000
+TASKS_PER_CORE = 4
 
 FIT_SCHEMA = T.StructType([
     T.StructField("metric_name", T.StringType()),
@@ -60,10 +61,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     partition count is left as it is. The count differs from
     ``spark.sql.shuffle.partitions`` on purpose: an identical hash
     partitioning would be dropped as redundant, leaving the preceding
-    (coalescible) shuffle in charge.
+    (coalescible) shuffle in charge. Several tasks per core even out the
+    uneven number of metrics that hashing puts in each task.
     """
     spark = df.sparkSession
-    n = max(2, spark.sparkContext.defaultParallelism)
+    n = max(2, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     if n == int(spark.conf.get("spark.sql.shuffle.partitions")):
         n += 1
     return df.repartition(n, *keys)
@@ -90,13 +92,15 @@ def _row_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelParams, trained_at: dt.datetime,
                 model_type: str = "iforest", full_fit_rows: int = FULL_FIT_ROWS,
-                chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                chunk_rows: int = CHUNK_ROWS, long_series: bool = True) -> DataFrame:
     """One isolation forest per metric of ``vectors`` (finite training vectors).
 
     ``vectors`` has ``metric_name``, ``metric_batch_name``, ``metric_timestamp``,
     ``metric_value`` and ``features``. Returns one row per metric in the
     ``schemas.MODELS`` layout plus ``train_seconds``; metrics without rows
-    give no row.
+    give no row. ``long_series=False`` states that no metric has more than
+    ``full_fit_rows`` training rows (callers check that on the raw scan), so
+    the sampled long-series branch is left out of the plan.
     """
     check_model_type(model_type)
     cols = list(feature_cols)
@@ -138,8 +142,9 @@ def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelPa
         df = df.select("metric_name", "metric_batch_name", "features", "_n", "_pos")
         return spread(df, "metric_name").groupBy("metric_name").applyInPandas(fit_group, FIT_SCHEMA)
 
-    fitted = fit_rows(small).unionByName(_fill_score_range(fit_rows(big), big_rows(vectors, full_fit_rows),
-                                                           chunk_rows))
+    fitted = fit_rows(small)
+    if long_series:
+        fitted = fitted.unionByName(_fill_score_range(fit_rows(big), big_rows(vectors, full_fit_rows), chunk_rows))
     return fitted.select(
         "metric_name", "metric_batch_name", F.lit(model_type).alias("model_type"),
         ts_lit(trained_at).alias("trained_at"), "n_train",

@@ -174,5 +174,5 @@ def shuffle_training_rows(spark: SparkSession, root: str, seed: int = 7, batch:
                           params: FeatureParams = WEB_TRAIN, as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Training rows of each metric in a reproducible random order."""
     f = FT.build_features(read_table(spark, root, "metrics"), batch, params, as_of)
-    v = FT.finite_features(FT.feature_vectors(f, FT.feature_names(params)))
+    v = FT.feature_vectors(FT.finite_rows(f, params.n_lags), FT.feature_names(params))
     return shuffle_rows(v, seed).select("metric_name", "metric_timestamp", "metric_value", "position")

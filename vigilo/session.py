@@ -21,6 +21,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # per-metric windows and model fits are CPU-heavy per byte: keep adaptive
+    # coalescing from merging a small input into one or two tasks
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
 }
 
 
@@ -51,7 +54,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def apply_job_settings(spark: SparkSession) -> None:
     """Apply the runtime settings jobs rely on to a session built elsewhere."""
     for key in ("spark.sql.session.timeZone", "spark.sql.optimizer.windowGroupLimitThreshold",
-                "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+                "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize"):
         spark.conf.set(key, REQUIRED_CONF[key])
 
 

@@ -87,7 +87,7 @@ def score_new_points(new_points: DataFrame, history: DataFrame, models: DataFram
     names = new_points.select("metric_name").distinct()
     hist = history.join(names, "metric_name", "left_semi")
     f = FT.build_features(hist, batch, params, as_of, keep=("metric_batch_name",))
-    v = FT.finite_features(FT.feature_vectors(f, FT.feature_names(params), keep=["metric_batch_name"]))
+    v = FT.feature_vectors(FT.finite_rows(f, params.n_lags), FT.feature_names(params), keep=["metric_batch_name"])
     v = v.join(new_points.select("metric_name", "metric_timestamp").distinct(),
                ["metric_name", "metric_timestamp"], "left_semi")
     return MD.score_forests(v, models, on_missing, FT.feature_names(params), model_names=model_names)
