@@ -152,3 +152,50 @@ def alert(metrics: DataFrame, scores: DataFrame, batch: str, p: AlertParams, as_
           now: dt.datetime | None = None, order: bool = True) -> DataFrame:
     """Recent scored history of every metric of ``batch`` that fires now."""
     return alert_rows(alert_history(metrics, scores, batch, p, as_of, now), order)
+
+
+def alert_params_table(spark, params: dict[str, AlertParams]) -> DataFrame:
+    """One row per batch with its alert parameters (a small table built from the configuration)."""
+    rows = [(name, p.smooth_n, float(p.threshold), p.max_n, p.days, p.last_n, p.max_age_h, p.min_obs, bool(p.debug))
+            for name, p in params.items()]
+    schema = ("metric_batch_name string, smooth_n int, threshold double, max_n int, days int, last_n int, "
+              "max_age_h int, min_obs int, debug boolean")
+    return spark.createDataFrame(rows, schema)
+
+
+def alert_history_by_batch(metrics: DataFrame, scores: DataFrame, params: dict[str, AlertParams],
+                           as_of: dt.datetime, now: dt.datetime | None = None) -> DataFrame:
+    """``alert_history`` for several batches in one plan, each batch with its own parameters.
+
+    Each table is scanned once: points join a broadcast table of per-batch
+    parameters (one row per batch), the lookback is a per-row bound, and the
+    pre-shuffle cut keeps the largest ``max_n + smooth_n`` of all batches
+    (a superset of what each batch needs). Window frames need constant
+    offsets, so smoothing is computed once per distinct ``smooth_n`` and each
+    row takes its own. The result equals running every batch alone.
+    """
+    now = as_of if now is None else now
+    spark = metrics.sparkSession
+    table = F.broadcast(alert_params_table(spark, params))
+    widest = max(p.days for p in params.values())
+    start = as_of - dt.timedelta(days=widest)
+    pts = scan_metrics(metrics, None, as_of, widest).join(table.select("metric_batch_name", "days"),
+                                                          "metric_batch_name")
+    pts = pts.where(F.col("metric_timestamp") >= ts_lit(as_of) - F.make_dt_interval(days=F.col("days")))
+    scored = average_duplicate_scores(join_scores(pts.drop("days"), since(scores, start)))
+    keys = ("metric_batch_name", "metric_name")
+    reach = max(p.max_n + p.smooth_n for p in params.values())
+    scored = trim_to_newest(scored, reach, keys).join(table, "metric_batch_name")
+    w = _w(keys)
+    ranked = scored.withColumn("metric_recency_rank", F.rank().over(w.orderBy(F.col("metric_timestamp").desc())))
+    smooth = None
+    for s in sorted({p.smooth_n for p in params.values()}):
+        avg_s = F.avg("prob_anomaly").over(w.orderBy("metric_recency_rank").rangeBetween(0, s))
+        smooth = (F.when(F.col("smooth_n") == F.lit(s), avg_s) if smooth is None
+                  else smooth.when(F.col("smooth_n") == F.lit(s), avg_s))
+    flagged = ranked.withColumn("prob_anomaly_smooth", smooth)
+    flagged = flagged.withColumn("alert_status", flag(F.col("prob_anomaly_smooth"), F.col("threshold"), F.col("debug")))
+    flagged = flagged.where(F.col("metric_recency_rank") <= F.col("max_n"))
+    out = flagged.select("*", *summary_cols(F.col("last_n"), keys))
+    out = out.withColumn("hours_since_update", hours_between(F.col("metric_newest_ts"), ts_lit(now)))
+    return out.withColumn("fires", gate(F.col("max_age_h"), F.col("min_obs")))
