@@ -41,12 +41,15 @@ DELIVERY_ORDER = ("received_at", "event_ts", "event_name", "source", "amount", "
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its earliest delivery by ``received_at``.
 
-    Repeated deliveries usually sit next to each other in time, so Spark's
-    partial top-1 per task drops most copies before the shuffle.
+    The pick is the minimum of a struct ordered by delivery time, then the
+    payload (nulls first), so it is deterministic. As an aggregation it
+    combines copies on the map side before the shuffle; an event delivered
+    very many times costs one row per task, not one sorted group.
     """
-    order = [F.col(c).asc_nulls_first() for c in DELIVERY_ORDER if c in events.columns]
-    w = Window.partitionBy("event_id").orderBy(*order)
-    return events.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    order = [c for c in DELIVERY_ORDER if c in events.columns]
+    rest = [c for c in events.columns if c not in order and c != "event_id"]
+    first = events.groupBy("event_id").agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    return first.select("event_id", *[F.col(f"_first.{c}").alias(c) for c in events.columns if c != "event_id"])
 
 
 def money_amounts(events: DataFrame) -> DataFrame:
