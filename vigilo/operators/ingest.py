@@ -54,7 +54,8 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
 
 def money_amounts(events: DataFrame) -> DataFrame:
     """Purchase and refund events, one per id (its first delivery), with their amount read as a number."""
-    ev = deduplicate_events(events.where(F.col("event_name").isin(*MONEY_EVENTS)))
+    cols = ["event_id", *DELIVERY_ORDER]
+    ev = deduplicate_events(events.where(F.col("event_name").isin(*MONEY_EVENTS)).select(*cols))
     return ev.select("event_id", "event_name", F.col("amount").alias("amount_text"),
                      parse_amount(F.col("amount")).alias("amount"),
                      amount_decimal(F.col("amount")).alias("amount_dec"), "event_ts", "user_id")
@@ -113,7 +114,7 @@ def hourly_batch(events: DataFrame, batch: str = "app_hourly") -> DataFrame:
     purchases over pageviews of the same hour, where both exist.
     """
     t = hour_end(F.col("event_ts"))
-    counts = event_counts(deduplicate_events(events), t)
+    counts = event_counts(deduplicate_events(events.select("event_id", *DELIVERY_ORDER)), t)
     count_rows = counts.select("metric_timestamp",
                                F.concat(F.col("event_name"), F.lit("_count_last1h")).alias("metric_name"),
                                F.col("n").cast("double").alias("metric_value"))
