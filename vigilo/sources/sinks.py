@@ -82,7 +82,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by_day: bool = True) ->
 
     Spark cannot overwrite a dataset it is still reading from, so callers that
     rewrite a table in place first materialize the new content elsewhere
-    (``plans.quality.rewrite_deduplicated``).
+    (``plans.inventory.rewrite_deduplicated``).
     """
     if partition_by_day:
         with_metric_date(df).write.mode("overwrite").partitionBy("metric_date").parquet(path)
