@@ -153,6 +153,17 @@ def calendar_cols(ts: Column, hour_of_day: bool = True, is_am: bool = True, is_w
     return out
 
 
+def calendar_values(ts: Column) -> dict[str, Column]:
+    """Every calendar feature by name (the same values as the column builders above)."""
+    h, d = F.hour(ts), F.dayofweek(ts)
+    out = {f"x_hour_is_{i}": (h == F.lit(i)).cast("int") for i in range(24)}
+    out.update({f"x_dayofweek_is_{i}": (d == F.lit(i)).cast("int") for i in range(7)})
+    out["x_hour_of_day"] = h.cast("int")
+    out["x_is_am"] = (h < F.lit(12)).cast("int")
+    out["x_is_weekday"] = d.between(2, 6).cast("int")
+    return out
+
+
 def calendar_names(hour_of_day: bool = True, is_am: bool = True, is_weekday: bool = True) -> list[str]:
     names = [f"x_hour_is_{i}" for i in range(24)] + [f"x_dayofweek_is_{i}" for i in range(7)]
     if hour_of_day:
@@ -295,3 +306,60 @@ def finite_features(vectors: DataFrame) -> DataFrame:
 def latest_n(df: DataFrame, n: int, keys: Sequence[str] = METRIC_KEY) -> DataFrame:
     """Newest ``n`` points per metric with their rank; ties at the cut are all kept."""
     return recency_rank(df, keys).where(F.col("metric_recency_rank") <= F.lit(n))
+
+
+def feature_vectors_by_batch(metrics: DataFrame, params: dict[str, FeatureParams], as_of: dt.datetime,
+                             now: dt.datetime | None = None) -> DataFrame:
+    """Feature vectors of several batches in one plan, each batch with its own feature parameters.
+
+    Points join a broadcast table of per-batch parameters (one row per batch),
+    so the metric table is scanned once. Lags are taken up to the largest lag
+    count, the pre-shuffle cut keeps the largest ``max_n + n_lags + 1``
+    distinct timestamps of any batch (a superset of what each needs), and
+    each row is filtered and packed by its own batch's parameters; there is
+    one packing branch per distinct parameter combination. Equals building
+    every batch alone. Every batch needs a ``max_n``.
+    """
+    now = as_of if now is None else now
+    if any(p.max_n is None for p in params.values()):
+        raise ValueError("every batch needs a newest-N limit here")
+    spark = metrics.sparkSession
+    rows = [(b, p.n_lags, p.max_n, p.days, p.max_age_h, p.hour_of_day, p.is_am, p.is_weekday)
+            for b, p in params.items()]
+    table = F.broadcast(spark.createDataFrame(rows, "metric_batch_name string, n_lags int, max_n int, days int, "
+                                                    "max_age_h int, hod boolean, am boolean, wd boolean"))
+    widest = max(p.days for p in params.values())
+    top_lag = max(p.n_lags for p in params.values()) + 1
+    keys = ("metric_batch_name", "metric_name")
+    df = scan_metrics(metrics, None, as_of, widest).where(F.col("metric_name").isNotNull())
+    df = df.join(table.select("metric_batch_name", "days"), "metric_batch_name")
+    df = df.where(F.col("metric_timestamp") >= ts_lit(as_of) - F.make_dt_interval(days=F.col("days"))).drop("days")
+    df = trim_to_newest(df, max(p.max_n + p.n_lags + 1 for p in params.values()), keys, dense=True)
+    w = _w(keys)
+    lw = lag_order(keys)
+    lags = [F.col("metric_value").alias("x_metric_value_lag0")]
+    lags += [F.lag("metric_value", k).over(lw).alias(f"x_metric_value_lag{k}") for k in range(1, top_lag + 1)]
+    df = df.select("*", F.rank().over(w.orderBy(F.col("metric_timestamp").desc())).alias("metric_recency_rank"),
+                   F.max("metric_timestamp").over(w).alias("metric_last_updated"), *lags)
+    df = df.join(table, "metric_batch_name")
+    keep = (F.col("metric_recency_rank") <= F.col("max_n")) & (
+        hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.col("max_age_h"))
+    for k in range(1, top_lag + 1):
+        keep = keep & ((F.lit(k) > F.col("n_lags") + F.lit(1)) | F.col(f"x_metric_value_lag{k}").isNotNull())
+    df = df.where(keep)
+    ts = F.col("metric_timestamp")
+    values = {f"x_metric_value_lag{k}_diff": F.col(f"x_metric_value_lag{k}") - F.col(f"x_metric_value_lag{k + 1}")
+              for k in range(top_lag)}
+    values.update(calendar_values(ts))
+    features, names = None, None
+    for combo in sorted({(p.n_lags, p.hour_of_day, p.is_am, p.is_weekday) for p in params.values()}):
+        n_lags, hod, am, wd = combo
+        cols = diff_names(n_lags) + calendar_names(hod, am, wd)
+        match = ((F.col("n_lags") == F.lit(n_lags)) & (F.col("hod") == F.lit(hod)) & (F.col("am") == F.lit(am))
+                 & (F.col("wd") == F.lit(wd)))
+        arr = F.array(*[values[c].cast("double") for c in cols])
+        lit_names = F.array(*[F.lit(c) for c in cols])
+        features = F.when(match, arr) if features is None else features.when(match, arr)
+        names = F.when(match, lit_names) if names is None else names.when(match, lit_names)
+    return df.select("metric_batch_name", "metric_name", "metric_timestamp", "metric_value",
+                     names.alias("feature_cols"), features.alias("features"))
