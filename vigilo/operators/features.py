@@ -5,7 +5,7 @@ values (lags count rows, not time) and calendar one-hot columns. Everything
 is a window over the metric, so one shuffle on the metric key serves rank,
 newest time and lags alike.
 
-Order of evaluation matters and follows the model's contract: lookback
+Order of evaluation matters, because models see features built this way: lookback
 filter first; then rank, newest time, lags and calendar columns over the
 whole lookback; then, together, the complete-lags, newest-N and freshness
 filters. The first ``n_lags + 1`` points of the lookback therefore never get

@@ -1,7 +1,7 @@
 """Alert jobs: scored history, smoothing, flags, gates and the reports built on them.
 
 Every job reads the ``metrics`` and ``metrics_scored`` tables of a store
-folder ``root`` and returns a DataFrame; nothing is collected to the driver.
+folder ``root`` and returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
