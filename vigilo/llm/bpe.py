@@ -21,6 +21,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from vigilo.llm.tables import small_python_batches
 from vigilo.sources.tables import read_table
 
 # How the public tokenizer splits a text before merging.
@@ -156,10 +157,9 @@ def encode_texts(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = coder(rank_file).encode
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch[start:start + 1000]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": [encode(t or "").astype("int32") for t in part["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encode(t or "").astype("int32") for t in batch["text"]]})
 
+    small_python_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>")
 
 
@@ -179,6 +179,7 @@ def round_trip_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 rows.append((doc_id, len(ids), digest(ids.tobytes()), digest(own.decode(ids))))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
+    small_python_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

@@ -52,6 +52,19 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return mix((sums[ends] - sums[starts]) * inverse[starts], seed)
 
 
+def smallest_within(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each i, the first position of the smallest of ``hashes[i:i + width]``.
+
+    The lowest bits make room for the position, so hashes compare by the others.
+    """
+    low = np.uint64((1 << max(1, len(hashes)).bit_length()) - 1)
+    best, span = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
+    while span < width:
+        step = min(span, width - span)
+        best, span = np.minimum(best[:-step], best[step:]), span + step
+    return (best & low).astype(np.int64)
+
+
 @dataclass
 class Words:
     """The words of several texts: byte ranges in ``data`` and, for text i, words ``first[i]`` to ``first[i + 1]``."""
@@ -92,7 +105,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has about ``most`` bytes of text, or a single longer text."""
     for batch in batches:
         if batch.num_rows:

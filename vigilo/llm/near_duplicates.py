@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vigilo.llm.components import connected_components
 from vigilo.llm.fingerprints import mix, range_hashes, small_batches, split_words
-from vigilo.llm.tables import broadcast_if_small, stored
+from vigilo.llm.tables import broadcast_if_small, small_python_batches, stored
 from vigilo.sources.tables import read_table
 
 
@@ -203,6 +203,7 @@ def near_duplicate_groups(docs: DataFrame, params: NearDuplicateParams = DEFAULT
     shingle is one shingle; null and blank texts have none and stay alone.
     ``doc_id`` must be unique; other columns are ignored.
     """
+    small_python_batches(docs.sparkSession)
     signed = stored(sign(docs, params), "signatures")
     filled = signed.where("n_shingles > 0")
     digest = ["digest_a", "digest_b", "n_shingles"]

@@ -21,8 +21,8 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigilo.llm.fingerprints import Words, mix, range_hashes, small_batches, split_words
-from vigilo.llm.tables import stored
+from vigilo.llm.fingerprints import Words, mix, range_hashes, small_batches, smallest_within, split_words
+from vigilo.llm.tables import small_python_batches
 from vigilo.sources.tables import read_table
 
 BLOCK_BITS = 22
@@ -45,16 +45,6 @@ class RepeatParams:
 DEFAULT = RepeatParams()
 
 
-def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
-    """For each i, the first position of the smallest of ``values[i:i + width]``."""
-    at, span = np.arange(len(values)), 1
-    pick = lambda a, b: np.where(values[a] <= values[b], a, b)
-    while span * 2 <= width:
-        at, span = pick(at[:-span], at[span:]), span * 2
-    rest = width - span
-    return pick(at[:len(at) - rest], at[rest:]) if rest else at
-
-
 def anchored_windows(words: Words, params: RepeatParams) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, window starts, the anchor's place in each window, and anchor hashes by place."""
     hashes, starts = words.hashes(), words.windows(params.window)
@@ -164,6 +154,7 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = DEFAULT) -> DataFrame
     document with a smaller id or earlier in its own. Windows are judged on the
     input. A null text stays null and has no words; ``doc_id`` must be unique.
     """
+    small_python_batches(docs.sparkSession)
     marks = repeated_windows(docs, params).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("run").alias("runs"))
 

@@ -31,3 +31,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a stored table for broadcasting if its counted rows are few; otherwise joins shuffle both sides."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def small_python_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Send rows to Python in small batches, so that batches of long texts fit beside the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

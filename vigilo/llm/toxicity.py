@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilo.llm.tables import small_python_batches
 from vigilo.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -103,6 +104,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
+    small_python_batches(docs.sparkSession)
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
@@ -132,6 +135,8 @@ def grade_severity(docs: DataFrame, model: SeverityModel, reject_from: float = R
     added ones are replaced.
     """
 
+    small_python_batches(docs.sparkSession)
+
     @F.pandas_udf("double")
     def severity(texts: pd.Series) -> pd.Series:
         return texts.map(model.expected_grade).astype("float64")
