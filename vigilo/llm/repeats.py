@@ -22,24 +22,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.llm.fingerprints import Words, mix, range_hashes, small_batches, smallest_within, split_words
+from vigilo.llm.sketches import SketchSize, maybe_repeated, repeated_values
 from vigilo.llm.tables import small_python_batches
 from vigilo.sources.tables import read_table
 
-BLOCK_BITS = 22
-
 
 @dataclass(frozen=True)
 class RepeatParams:
-    """Words in a window and in an anchor; rows of the sketch and the power of two of cells in each.
-
-    The sketch's size is fixed. Where a corpus has many more anchors than cells,
-    more windows reach the second pass; results stay the same.
-    """
+    """Words in a window and in an anchor, and the size of the sketch."""
 
     window: int = 20
     anchor: int = 10
-    rows: int = 2
-    cell_bits: int = 27
+    sketch: SketchSize = SketchSize()
 
 
 DEFAULT = RepeatParams()
@@ -55,47 +49,10 @@ def anchored_windows(words: Words, params: RepeatParams) -> tuple[np.ndarray, np
     return hashes, starts, smallest_within(groups, params.window - params.anchor + 1)[starts], groups
 
 
-def cells(anchors: np.ndarray, row: int, params: RepeatParams) -> np.ndarray:
-    """The cell of each anchor hash in one row of the sketch."""
-    return (mix(anchors.copy(), 20 + row) >> np.uint64(64 - params.cell_bits)).astype(np.int64)
-
-
-def sketch_windows(docs: DataFrame, params: RepeatParams) -> list[np.ndarray]:
-    """For each row of the sketch, a bit per cell: whether it was counted twice or more."""
-    blocks = 1 << max(0, params.cell_bits - BLOCK_BITS)
-    size = 1 << min(params.cell_bits, BLOCK_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            _, starts, places, groups = anchored_windows(split_words(batch.column("text")), params)
-            rows = []
-            for row in range(params.rows if len(starts) else 0):
-                cell, times = np.unique(cells(groups[np.unique(places)], row, params), return_counts=True)
-                cuts = np.searchsorted(cell, np.arange(1, blocks) * size)
-                for block, (own, n) in enumerate(zip(np.split(cell, cuts), np.split(times, cuts))):
-                    own = (own % size).astype(np.int32)
-                    rows.append({"block": row * blocks + block, "once": own, "again": own[n > 1]})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                {"block": pa.int32(), "once": pa.list_(pa.int32()), "again": pa.list_(pa.int32())}))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, once, again in zip(batch["block"].to_pylist(), batch["once"], batch["again"]):
-                first, second = seen.setdefault(block, np.zeros((2, size), dtype=bool))
-                own = once.values.to_numpy()
-                second[own] |= first[own]
-                first[own] = True
-                second[again.values.to_numpy()] = True
-        yield pa.RecordBatch.from_pydict({"block": pa.array(list(seen), pa.int32()),
-                                          "bits": pa.array([np.packbits(s[1]).tobytes() for s in seen.values()], pa.binary())})
-
-    counted = docs.select("text").mapInArrow(count, "block int, once array<int>, again array<int>")
-    merged = counted.repartition(blocks * params.rows, "block").mapInArrow(merge, "block int, bits binary")
-    sketch = np.zeros((params.rows * blocks, size // 8), dtype=np.uint8)
-    for part in merged.toLocalIterator():
-        sketch[part["block"]] = np.frombuffer(part["bits"], np.uint8)
-    return list(sketch.reshape(params.rows, -1))
+def anchors_of_batch(texts: pa.Array, params: RepeatParams) -> np.ndarray:
+    """Hashes of all anchors in some texts, one for each place."""
+    _, starts, places, groups = anchored_windows(split_words(texts), params)
+    return groups[np.unique(places)] if len(starts) else np.zeros(0, np.uint64)
 
 
 def repeated_windows(docs: DataFrame, params: RepeatParams) -> DataFrame:
@@ -104,7 +61,7 @@ def repeated_windows(docs: DataFrame, params: RepeatParams) -> DataFrame:
     Within a batch of texts only the first of equal windows is sent on, so a
     passage that many documents share reaches a task once per batch.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(docs, params))
+    sketch = repeated_values(docs, lambda texts: anchors_of_batch(texts, params), params.sketch)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -114,10 +71,7 @@ def repeated_windows(docs: DataFrame, params: RepeatParams) -> DataFrame:
             if not len(starts):
                 continue
             anchors = np.unique(places)
-            often = np.ones(len(anchors), dtype=bool)
-            for row, bits in enumerate(sketch.value):
-                cell = cells(groups[anchors], row, params)
-                often &= (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+            often = maybe_repeated(groups[anchors], sketch.value, params.sketch)
             starts = starts[often[np.searchsorted(anchors, places)]]
             key = range_hashes(hashes, starts, starts + params.window, 1)
             check = (range_hashes(mix(hashes, 2), starts, starts + params.window, 3) >> np.uint64(32)).astype(np.uint32)
