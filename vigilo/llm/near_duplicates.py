@@ -116,11 +116,11 @@ def least_matches(params: NearDuplicateParams) -> list[int]:
 
 
 def similar(left: np.ndarray, right: np.ndarray, params: NearDuplicateParams) -> np.ndarray:
-    """Positions of the signature pairs that no batch gives up. ``left`` may be a single row."""
+    """Positions of the signature pairs that no batch gives up."""
     alive, agreed = np.arange(len(right)), np.zeros(len(right), dtype=int)
     for i, least in enumerate(least_matches(params)):
         part = slice(i * params.batch, (i + 1) * params.batch)
-        agreed = agreed + ((left[alive, part] if left.ndim > 1 else left[part]) == right[alive, part]).sum(axis=1)
+        agreed = agreed + (left[alive, part] == right[alive, part]).sum(axis=1)
         alive, agreed = alive[agreed >= least], agreed[agreed >= least]
     return alive
 
@@ -141,9 +141,8 @@ def promising_pairs(pairs: DataFrame, signed: DataFrame, params: NearDuplicatePa
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(run, "a long, b long")
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, params: NearDuplicateParams) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+def full_sets(docs: DataFrame, wanted: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """``doc_id, shingles`` (ascending hashes) of the documents in ``wanted``, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -153,46 +152,99 @@ def verified_links(docs: DataFrame, pairs: DataFrame, params: NearDuplicateParam
                 [batch.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))],
                 ["doc_id", "shingles"])
 
-    sets = stored(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-                  .mapInArrow(run, "doc_id long, shingles array<long>"), "shingle-sets")
+    some = broadcast_if_small(stored(wanted.select("doc_id").distinct(), "candidates"))
+    return stored(docs.select("doc_id", "text").join(some, "doc_id").mapInArrow(run, "doc_id long, shingles array<long>"), "shingle-sets")
+
+
+def verified_links(docs: DataFrame, pairs: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+    sets = full_sets(docs, pairs.select("a").union(pairs.select("b")).toDF("doc_id"), params)
     side = lambda key: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"set_{key}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * common >= params.percent * union).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, signed: DataFrame, params: NearDuplicateParams) -> DataFrame:
-    """Promising pairs within buckets between documents that are not connected yet.
+def _open_pairs(rows: pd.DataFrame, params: NearDuplicateParams) -> Iterator[tuple[int, int]]:
+    """Positions of promising pairs in one bucket but in different components.
 
-    ``members`` has ``bucket, doc_id, component``. A bucket is laid out by
+    A pair is reported in the first of the buckets that its documents share.
+    """
+    signatures = _signatures(rows["signature"])
+    bands = signatures.reshape(len(rows), params.bands, params.band_size)
+    bucket, band, component, block = (rows[c].to_numpy() for c in ("bucket", "band", "component", "block"))
+    across = rows["i"].iat[0] != rows["j"].iat[0]
+    order = np.argsort(bucket, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        step = max(1, 20_000 // len(own))
+        for start in range(0, len(own), step):
+            part = own[start:start + step]
+            apart = (component[part][:, None] != component[own]) & (np.arange(start, start + len(part))[:, None] < np.arange(len(own)))
+            if across:
+                apart &= block[part][:, None] != block[own]
+            a, b = np.nonzero(apart)
+            a, b = part[a], own[b]
+            near = similar(signatures[a], signatures[b], params)
+            a, b = a[near], b[near]
+            first = (bands[a] == bands[b]).all(axis=2).argmax(axis=1) == band[a]
+            yield from zip(a[first].tolist(), b[first].tolist())
+
+
+def missing_links(docs: DataFrame, members: DataFrame, signed: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """Verified links ``a, b`` within buckets between documents that are not connected yet.
+
+    ``members`` has ``bucket, band, doc_id, component``. A bucket is laid out by
     component in blocks, and blocks are compared two by two unless both lie in
     one component, so a large connected group meets only the few outside it.
+    Small buckets share a task. A first look at the signatures finds the
+    documents with a promising pair; only their full sets are sent to the second,
+    which verifies pairs in place and returns no link between documents that it
+    has already connected.
     """
     bucket = Window.partitionBy("bucket")
-    split = members.where("component is not null").withColumns(
-        {"low": F.min("component").over(bucket), "high": F.max("component").over(bucket)}).where("low < high")
+    split = members.withColumns({"low": F.min("component").over(bucket), "high": F.max("component").over(bucket),
+                                 "size": F.count(F.lit(1)).over(bucket)}).where("low < high")
     order = bucket.orderBy("component", "doc_id")
-    placed = stored(split.select("bucket", "doc_id", "component",
-                                 F.floor((F.row_number().over(order) - 1) / params.block).cast("int").alias("block")), "open-buckets")
-    blocks = placed.groupBy("bucket", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    first = blocks.select("bucket", F.col("block").alias("i"), F.col("low").alias("low_i"))
+    block = F.floor((F.row_number().over(order) - 1) / params.block).cast("int")
+    placed = stored(split.select("bucket", "band", "doc_id", "component", block.alias("block"),
+                                 (F.col("size") > params.block).alias("large")), "open-buckets")
+    lots = max(1, placed.count() // params.block)
+    blocks = placed.groupBy("bucket", "large", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    first = blocks.select("bucket", "large", F.col("block").alias("i"), F.col("low").alias("low_i"))
     second = blocks.select("bucket", F.col("block").alias("j"), F.col("high").alias("high_j"))
-    tasks = first.join(second, "bucket").where("i <= j and low_i < high_j")
-    sides = tasks.select("bucket", "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
-    rows = placed.join(sides, ["bucket", "block"]).join(signed.select("doc_id", "signature"), "doc_id")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        signatures, ids = _signatures(rows["signature"]), rows["doc_id"].to_numpy()
-        component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
-        across, found = rows["i"].iat[0] != rows["j"].iat[0], []
-        for n in range(len(rows) - 1):
-            rest = np.arange(n + 1, len(rows))
-            rest = rest[(component[rest] != component[n]) & ((block[rest] != block[n]) | (not across))]
-            near = rest[similar(signatures[n], signatures[rest], params)]
-            found.append(np.stack([np.minimum(ids[near], ids[n]), np.maximum(ids[near], ids[n])], axis=1))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), columns=["a", "b"])
-
-    return rows.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    sides = first.join(second, "bucket").where("i <= j and low_i < high_j").select(
+        "bucket", F.when(F.col("large"), F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(lots))).alias("lot"),
+        "i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"))
+    rows = placed.drop("large").join(sides, ["bucket", "block"])
+    with_signatures = lambda rows: rows.join(signed.select("doc_id", "signature"), "doc_id")
+
+    def look(rows: pd.DataFrame) -> pd.DataFrame:
+        open_rows = sorted({n for pair in _open_pairs(rows, params) for n in pair})
+        return rows.drop(columns="signature").iloc[open_rows]
+
+    def verify(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, sets, group, links = rows["doc_id"].to_numpy(), rows["shingles"].to_numpy(), {}, []
+
+        def top(x: int) -> int:
+            while x in group:
+                x = group[x]
+            return x
+
+        component = rows["component"].tolist()
+        for a, b in _open_pairs(rows, params):
+            left, right = top(component[a]), top(component[b])
+            if left != right:
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * common >= params.percent * (len(sets[a]) + len(sets[b]) - common):
+                    group[max(left, right)] = min(left, right)
+                    links.append((ids[a], ids[b]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    keys = ["lot", "i", "j"]
+    columns = "bucket long, block int, band int, doc_id long, component long, lot long, i int, j int"
+    looked = with_signatures(rows).select("bucket", "block", "band", "doc_id", "component", *keys, "signature")
+    found = stored(looked.groupBy(*keys).applyInPandas(look, columns), "open-documents")
+    return with_signatures(found).join(full_sets(docs, found, params), "doc_id").groupBy(*keys).applyInPandas(verify, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, params: NearDuplicateParams = DEFAULT) -> DataFrame:
@@ -211,15 +263,15 @@ def near_duplicate_groups(docs: DataFrame, params: NearDuplicateParams = DEFAULT
     single = stored(filled.join(kept.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                     .select("doc_id", "signature", "buckets"), "distinct-signatures")
     bucket = Window.partitionBy("bucket")
-    members = stored(single.select("doc_id", F.explode("buckets").alias("bucket"))
+    members = stored(single.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
                      .withColumns({"first": F.min("doc_id").over(bucket), "size": F.count(F.lit(1)).over(bucket)})
-                     .where("size > 1").select("bucket", "doc_id", "first"), "buckets")
+                     .where("size > 1").select("bucket", "band", "doc_id", "first"), "buckets")
     to_first = members.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(verified_links(docs, stored(promising_pairs(to_first, single, params), "pairs"), params), "links")
     groups = connected_components(links)
     labelled = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    more = verified_links(docs, stored(_open_pairs(labelled, single, params), "pairs"), params)
+        "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    more = missing_links(docs, labelled, single, params)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "first_id")
     found = kept.join(groups, "first_id", "left").select(*digest, F.coalesce("component", "first_id").alias("component_id"))
     return signed.select("doc_id", *digest).join(found, digest, "left").select(
