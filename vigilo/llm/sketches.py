@@ -66,7 +66,7 @@ def repeated_values(docs: DataFrame, values: Callable[[pa.Array], np.ndarray], s
     counted = docs.select("text").mapInArrow(count, "block int, once array<int>, again array<int>")
     merged = counted.repartition(blocks * size.rows, "block").mapInArrow(merge, "block int, bits binary")
     sketch = np.zeros((size.rows * blocks, -(-width // 8)), dtype=np.uint8)
-    for part in merged.toLocalIterator():
+    for part in merged.collect():
         sketch[part["block"]] = np.frombuffer(part["bits"], np.uint8)
     return docs.sparkSession.sparkContext.broadcast(sketch.reshape(size.rows, -1))
 
