@@ -114,7 +114,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["span"]).alias("loss_spans"))
 
 
-def read_turns(formatted: Column) -> Column:
+def read_turns(formatted: Column | str) -> Column:
     """The turns of a formatted conversation as an array of ``role`` and ``text``."""
     pieces = F.split(formatted, r"<\|end\|>")
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda piece: F.struct(
