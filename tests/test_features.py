@@ -90,14 +90,14 @@ def test_chunked_lags_equal_whole_series_window(spark):
     assert key(got) == key(exp)
 
 
-def test_long_series_path_gives_the_same_feature_rows(spark):
+def test_unlimited_path_gives_the_same_feature_rows(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [(base + dt.timedelta(minutes=3 * i), "b", "m", float(i % 11)) for i in range(300)]
     rows += [(base + dt.timedelta(hours=i), "b", "n", float(i)) for i in range(12)]
     m = spark.createDataFrame(rows, schemas.METRICS)
     p = FeatureParams(n_lags=2, max_n=None, days=30, max_age_h=1000)
     as_of = base + dt.timedelta(days=1)
-    short = FT.build_features(m, "b", p, as_of)
-    chunked = FT.build_features(m, "b", p, as_of, long_series_rows=50)
+    short = FT.build_features(m, "b", FeatureParams(n_lags=2, max_n=1000, days=30, max_age_h=1000), as_of)
+    chunked = FT.build_features(m, "b", p, as_of)
     assert sorted(map(tuple, short.collect())) == sorted(map(tuple, chunked.collect()))
     assert short.count() == 300 - 3 + 12 - 3

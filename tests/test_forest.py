@@ -86,11 +86,11 @@ def test_spark_fit_and_score_independent_of_partitioning(spark):
     assert all(0 <= p <= 1 for p in s1.values())
 
 
-def test_long_series_sampled_fit_matches_full_fit(spark):
+def test_unbounded_sampled_fit_matches_full_fit(spark):
     v = _vectors(spark, metrics=("a",), n=80)
     params = ModelParams(n_estimators=15, max_samples=16, seed=4)
-    full = MD.fit_forests(v, ["x", "y", "z"], params, dt.datetime(2024, 2, 1))
-    sampled = MD.fit_forests(v, ["x", "y", "z"], params, dt.datetime(2024, 2, 1), full_fit_rows=10, chunk_rows=9)
+    full = MD.fit_forests(v, ["x", "y", "z"], params, dt.datetime(2024, 2, 1), bounded=True)
+    sampled = MD.fit_forests(v, ["x", "y", "z"], params, dt.datetime(2024, 2, 1), chunk_rows=9)
     a = sorted(r[3] for r in MD.score_forests(v, full).collect())
     b = sorted(r[3] for r in MD.score_forests(v, sampled).collect())
     assert np.allclose(a, b)

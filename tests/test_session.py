@@ -1,15 +1,11 @@
 """Session helpers: the shared checkpoint folder comes from the session; job settings apply."""
 
-import datetime as dt
-
-from vigilo import schemas
-from vigilo.operators import features as FT
 from vigilo.session import REQUIRED_CONF, apply_job_settings, checkpoint_dir
 
 
 def test_checkpoint_dir_comes_from_the_session(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint_dir(spark, fallback="/nonexistent-fallback") == configured
+    assert checkpoint_dir(spark) == configured
 
 
 def test_job_settings_apply(spark):
@@ -18,12 +14,3 @@ def test_job_settings_apply(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == \
         REQUIRED_CONF["spark.sql.optimizer.windowGroupLimitThreshold"]
-
-
-def test_long_series_probe(spark):
-    t0 = dt.datetime(2024, 1, 1)
-    rows = [(t0 + dt.timedelta(minutes=i), "b", "long", 1.0) for i in range(30)]
-    rows += [(t0, "b", "short", 1.0)]
-    m = spark.createDataFrame(rows, schemas.METRICS)
-    assert FT.has_long_series(m, FT.METRIC_KEY, 29)
-    assert not FT.has_long_series(m, FT.METRIC_KEY, 30)

@@ -192,13 +192,7 @@ def params_for(batch_config: DataFrame | None, batch: str) -> BatchParams:
     return BatchParams.from_row(rows[0].asDict(recursive=True))
 
 
-def all_params(batch_config: DataFrame, limit: int = 10000) -> list[BatchParams]:
-    """Effective parameters of every configured batch.
-
-    Jobs plan one sub-plan per distinct parameter set, so the number of
-    batches must stay small; more than ``limit`` configured batches is refused.
-    """
-    rows = resolve_batch_params(batch_config).take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} configured batches")
+def all_params(batch_config: DataFrame) -> list[BatchParams]:
+    """Effective parameters of every configured batch; the table has one row for each."""
+    rows = resolve_batch_params(batch_config).collect()
     return [BatchParams.from_row(r.asDict(recursive=True)) for r in rows]

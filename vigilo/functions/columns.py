@@ -45,6 +45,11 @@ def conform_value(value: Column, fill: float = 0.0) -> Column:
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def trim_space(text: Column) -> Column:
+    """Text without white space (spaces, tabs, line ends) at both ends."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def parse_amount(text: Column) -> Column:
     """Money text as a double; anything that is not a plain decimal number is 0.0.
 
@@ -52,7 +57,7 @@ def parse_amount(text: Column) -> Column:
     empty text, ``n/a``, ``12,50``, ``NaN``, ``Infinity`` and numbers beyond
     the double range.
     """
-    t = F.trim(text)
+    t = trim_space(text)
     parsed = t.try_cast("double")
     ok = t.rlike(DECIMAL_TEXT) & parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
     return F.when(ok, parsed).otherwise(F.lit(0.0))

@@ -49,13 +49,6 @@ def trim_to_newest(df: DataFrame, n: int, keys: Sequence[str] = METRIC_KEY, dens
               .where(F.col(r) <= F.lit(n)).drop(r))
 
 
-def last_updated(df: DataFrame, now: dt.datetime, keys: Sequence[str] = METRIC_KEY) -> DataFrame:
-    """Newest timestamp of the metric on every row and its age in whole hours at ``now``."""
-    newest = F.max("metric_timestamp").over(_w(keys))
-    return (df.withColumn("metric_last_updated", newest)
-              .withColumn("metric_hours_since_update", hours_between(F.col("metric_last_updated"), ts_lit(now))))
-
-
 def lag_order(keys: Sequence[str] = METRIC_KEY):
     """Rows in time order; ties broken by value, NaN after all numbers."""
     return _w(keys).orderBy(F.col("metric_timestamp").asc(), F.col("metric_value").asc())
@@ -196,19 +189,9 @@ def complete_lags(n_lags: int) -> Column:
     return cond
 
 
-LONG_SERIES_ROWS = 1_000_000
-
-
-def has_long_series(df: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether any series has more than ``limit`` rows (one small aggregation job)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return len(counts.where(F.col("_n") > F.lit(limit)).limit(1).collect()) > 0
-
-
 def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_of: dt.datetime,
                    now: dt.datetime | None = None, until: dt.datetime | None = None,
-                   keys: Sequence[str] = METRIC_KEY, keep: Sequence[str] = (),
-                   long_series_rows: int = LONG_SERIES_ROWS) -> DataFrame:
+                   keys: Sequence[str] = METRIC_KEY, keep: Sequence[str] = ()) -> DataFrame:
     """Feature rows of one batch (or all batches when ``batch`` is None).
 
     Reads points with ``metric_timestamp >= as_of - p.days`` (no upper bound
@@ -223,19 +206,16 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     are unchanged on it, so the cut is exact even with tied timestamps; it
     lets each map task drop old rows before the shuffle.
 
-    Without ``max_n`` every row is kept. When some series in the lookback has
-    more than ``long_series_rows`` rows (measured by one aggregation), lags
-    are computed by time chunks (``chunked_lags``) so that no task holds a
-    whole series; otherwise one window per series is cheaper. Both give the
+    Without ``max_n`` every row is kept, and lags are computed by time chunks
+    (``chunked_lags``), so that no task holds a whole series. Both ways give the
     same rows.
     """
     now = as_of if now is None else now
     carried = tuple(c for c in (*keys, *keep) if c in metrics.columns)
     df = scan_metrics(metrics, batch, as_of, p.days, until, carried).where(F.col("metric_name").isNotNull())
-    if p.max_n is None and has_long_series(df, keys, long_series_rows):
+    if p.max_n is None:
         return _features_of_all_rows(df, p, now, keys, keep)
-    if p.max_n is not None:
-        df = trim_to_newest(df, p.max_n + p.n_lags + 1, keys, dense=True)
+    df = trim_to_newest(df, p.max_n + p.n_lags + 1, keys, dense=True)
     w = _w(keys)
     lw = lag_order(keys)
     lags = [F.col("metric_value").alias("x_metric_value_lag0")]
@@ -248,8 +228,7 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     )
     keep_cond = complete_lags(p.n_lags)
     keep_cond = keep_cond & (hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.lit(p.max_age_h))
-    if p.max_n is not None:
-        keep_cond = keep_cond & (F.col("metric_recency_rank") <= F.lit(p.max_n))
+    keep_cond = keep_cond & (F.col("metric_recency_rank") <= F.lit(p.max_n))
     return _feature_columns(df.where(keep_cond), p, keys, keep)
 
 
@@ -298,11 +277,6 @@ def finite_rows(features: DataFrame, n_lags: int) -> DataFrame:
     return features.where(cond)
 
 
-def finite_features(vectors: DataFrame) -> DataFrame:
-    """Drop rows with a NaN or infinite feature; models refuse them."""
-    return vectors.where(F.forall("features", lambda x: is_finite(x)))
-
-
 def latest_n(df: DataFrame, n: int, keys: Sequence[str] = METRIC_KEY) -> DataFrame:
     """Newest ``n`` points per metric with their rank; ties at the cut are all kept."""
     return recency_rank(df, keys).where(F.col("metric_recency_rank") <= F.lit(n))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilo.functions.columns import conform_value, day_end, hour_end, parse_amount
+from vigilo.functions.columns import conform_value, day_end, hour_end, parse_amount, trim_space
 
 MONEY_EVENTS = ("purchase", "refund")
 
@@ -62,21 +62,24 @@ def money_amounts(events: DataFrame) -> DataFrame:
 
 
 def amount_decimal(text: Column) -> Column:
-    """The amount as an exact decimal (0 where ``parse_amount`` gives 0.0)."""
-    ok = parse_amount(text) != F.lit(0.0)
-    return F.when(ok, F.trim(text).try_cast("decimal(38,12)")).otherwise(F.lit(0).cast("decimal(38,12)"))
+    """The amount as an exact decimal; null where 26 digits before and 12 after the point can't hold it."""
+    amount = parse_amount(text)
+    exact = trim_space(text).try_cast("decimal(38,12)")
+    return F.when(amount == 0.0, F.lit(0).cast("decimal(38,12)")).when(exact.cast("double") == amount, exact)
 
 
 def daily_user_amounts(events: DataFrame, batch: str = "app_daily") -> DataFrame:
     """One money series per user: the exact decimal sum of amounts per UTC day, stamped at day end."""
     m = money_amounts(events).where(F.col("user_id").isNotNull())
     # Amounts are summed as decimals and only then turned into a double, so the
-    # result does not depend on the order of the additions.
+    # result does not depend on the order of the additions. Where a decimal
+    # can't hold an amount or the sum, doubles are added instead.
     g = m.groupBy("user_id", day_end(F.col("event_ts")).alias("metric_timestamp")).agg(
-        F.sum("amount_dec").alias("total"))
+        F.when(F.count("amount_dec") == F.count(F.lit(1)), F.try_sum("amount_dec").cast("double")).alias("exact"),
+        F.sum("amount").alias("rounded"))
     return g.select("metric_timestamp", F.lit(batch).alias("metric_batch_name"),
                     F.concat(F.lit("user_"), F.col("user_id").cast("string"), F.lit("_value_last24h")).alias("metric_name"),
-                    F.col("total").cast("double").alias("metric_value"))
+                    F.coalesce("exact", "rounded").alias("metric_value"))
 
 
 def event_counts(events: DataFrame, period_end: Column, names: list[str] | None = None) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Fitting groups the training vectors by metric and runs the forest kernel in
 ``applyInPandas``. A group holds a metric's training rows, which the
-training row limit (``train_max_n``) normally bounds. For a series without
-such a limit and longer than ``full_fit_rows``, only the rows some tree
-samples are shipped (at most ``trees x 256``); the training score range is
-then computed in a second, distributed scoring pass.
+training row limit (``train_max_n``) normally bounds. Without such a limit,
+only the rows some tree samples are shipped (at most ``trees x 256``); the
+training score range is then computed in a second, distributed scoring pass.
 
 Scoring pairs feature rows with their metric's model by ``cogroup``, never by
 joining a model onto each row. Rows of a metric are split into chunks of at
@@ -25,13 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigilo import schemas
 from vigilo.config import ModelParams
 from vigilo.functions.columns import ts_lit
 from vigilo.operators import forest as FO
 
 MODEL_TYPES = ("iforest",)
-FULL_FIT_ROWS = 200_000
 CHUNK_ROWS = 20_000
 TASKS_PER_CORE = 4
 
@@ -90,17 +87,32 @@ def _row_order(df: DataFrame, keys: Sequence[str]) -> DataFrame:
               .withColumn("_pos", F.row_number().over(order) - 1))
 
 
+def _row_order_by_hour(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``_row_order`` without a window over a whole series.
+
+    Rows are numbered within each hour; the hours' row counts, a table of one
+    row per metric and hour, tell how many rows come before.
+    """
+    hour = F.date_trunc("hour", "metric_timestamp")
+    per_hour = df.groupBy(*keys, hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_size"))
+    series = Window.partitionBy(*keys)
+    before = F.sum("_size").over(series.orderBy("_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
+    offsets = per_hour.select(*keys, "_hour", before.alias("_before"), F.sum("_size").over(series).alias("_n"))
+    order = Window.partitionBy(*keys, "_hour").orderBy("metric_timestamp", "metric_value", F.xxhash64("features"))
+    return (df.withColumn("_hour", hour).withColumn("_pos", F.row_number().over(order) - 1)
+              .join(offsets, [*keys, "_hour"]).withColumn("_pos", F.col("_before") + F.col("_pos")).drop("_hour", "_before"))
+
+
 def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelParams, trained_at: dt.datetime,
-                model_type: str = "iforest", full_fit_rows: int = FULL_FIT_ROWS,
-                chunk_rows: int = CHUNK_ROWS, long_series: bool = True) -> DataFrame:
+                model_type: str = "iforest", chunk_rows: int = CHUNK_ROWS, bounded: bool = False) -> DataFrame:
     """One isolation forest per metric of ``vectors`` (finite training vectors).
 
     ``vectors`` has ``metric_name``, ``metric_batch_name``, ``metric_timestamp``,
     ``metric_value`` and ``features``. Returns one row per metric in the
     ``schemas.MODELS`` layout plus ``train_seconds``; metrics without rows
-    give no row. ``long_series=False`` states that no metric has more than
-    ``full_fit_rows`` training rows (callers check that on the raw scan), so
-    the sampled long-series branch is left out of the plan.
+    give no row. ``bounded`` states that the feature parameters limit each
+    metric's rows, so a metric is fitted in one group; otherwise no task holds
+    all rows of a metric. Both ways give the same models.
     """
     check_model_type(model_type)
     cols = list(feature_cols)
@@ -109,10 +121,7 @@ def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelPa
     n_trees = int(trees) if trees else FO.DEFAULT_TREES
     psi_cap = int(cap) if cap else FO.DEFAULT_MAX_SAMPLES
     keys = ["metric_name"]
-    ordered = _row_order(vectors, keys)
-
-    small = ordered.where(F.col("_n") <= F.lit(full_fit_rows))
-    big = ordered.where(F.col("_n") > F.lit(full_fit_rows))
+    ordered = _row_order(vectors, keys) if bounded else _row_order_by_hour(vectors, keys)
 
     @F.pandas_udf("boolean")
     def sampled(name: pd.Series, n: pd.Series, pos: pd.Series) -> pd.Series:
@@ -123,8 +132,6 @@ def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelPa
             out[idx] = np.isin(frame["pos"].values[idx], chosen)
         return pd.Series(out)
 
-    big = big.where(sampled(F.col("metric_name"), F.col("_n"), F.col("_pos")))
-
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         name = pdf["metric_name"].iloc[0]
         n = int(pdf["_n"].iloc[0])
@@ -142,22 +149,17 @@ def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelPa
         df = df.select("metric_name", "metric_batch_name", "features", "_n", "_pos")
         return spread(df, "metric_name").groupBy("metric_name").applyInPandas(fit_group, FIT_SCHEMA)
 
-    fitted = fit_rows(small)
-    if long_series:
-        fitted = fitted.unionByName(_fill_score_range(fit_rows(big), big_rows(vectors, full_fit_rows), chunk_rows))
+    if bounded:
+        fitted = fit_rows(ordered)
+    else:
+        some = ordered.where(sampled(F.col("metric_name"), F.col("_n"), F.col("_pos")))
+        fitted = _fill_score_range(fit_rows(some), vectors, chunk_rows)
     return fitted.select(
         "metric_name", "metric_batch_name", F.lit(model_type).alias("model_type"),
         ts_lit(trained_at).alias("trained_at"), "n_train",
         F.array(*[F.lit(c) for c in cols]).alias("feature_cols"), "model", "train_seconds")
 
 
-def big_rows(vectors: DataFrame, full_fit_rows: int) -> DataFrame:
-    """Training rows of the metrics with more than ``full_fit_rows`` rows."""
-    w = Window.partitionBy("metric_name")
-    counted = vectors.withColumn("_n", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("_n") > F.lit(full_fit_rows)).drop("_n")
-
-
 def _fill_score_range(partial: DataFrame, train_rows: DataFrame, chunk_rows: int) -> DataFrame:
     """Add the training score range to models fitted on a sample of their rows.
 
@@ -192,11 +194,11 @@ def score_raw(vectors: DataFrame, models: DataFrame, chunk_rows: int = CHUNK_ROW
     """
     carry = [c for c in carry if c not in RAW_SCHEMA.fieldNames()]
     out_schema = T.StructType(list(RAW_SCHEMA.fields) + [vectors.schema[c] for c in carry])
-    w = Window.partitionBy("metric_name")
-    v = vectors.withColumn("_chunks", F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)).over(w) / F.lit(chunk_rows))))
+    sizes = vectors.groupBy("metric_name").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)).alias("_chunks"))
+    v = vectors.join(sizes, "metric_name")
     v = v.withColumn("_chunk", F.pmod(F.xxhash64("metric_timestamp", "metric_value", "features"),
                                       F.col("_chunks")).cast("int"))
-    chunks = v.select("metric_name", "_chunks").distinct().withColumn(
+    chunks = sizes.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks").cast("int") - 1)))
     m = models.select("metric_name", "model").join(chunks.select("metric_name", "_chunk"), "metric_name")
     v = v.select("metric_name", "_chunk", "metric_timestamp", "metric_value", "features", *carry)
@@ -282,8 +284,3 @@ def latest_registry_rows(registry: DataFrame) -> DataFrame:
     w = Window.partitionBy("metric_batch_name", "metric_name").orderBy(F.col("trained_at").desc(),
                                                                         F.col("model_id").desc())
     return registry.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def models_table(fitted: DataFrame) -> DataFrame:
-    """Fitted models in the stored layout."""
-    return fitted.select(*[f.name for f in schemas.MODELS.fields])

@@ -139,9 +139,7 @@ def lag_differences(spark: SparkSession, root: str, batch: str = INFRA_BATCH, n_
                     as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Row-wise lag differences of every point of a batch in the lookback."""
     m = scan_metrics(read_table(spark, root, "metrics"), batch, as_of, days)
-    long = FT.has_long_series(m, FT.METRIC_KEY, FT.LONG_SERIES_ROWS)
-    lags = FT.chunked_lags(m, n_lags) if long else FT.value_lags(m, n_lags)
-    lagged = FT.lag_differences(lags, n_lags)
+    lagged = FT.lag_differences(FT.chunked_lags(m, n_lags), n_lags)
     return lagged.select("metric_timestamp", "metric_name", "metric_value", *FT.diff_names(n_lags))
 
 

@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo import schemas
 from vigilo.config import AlertParams, FeatureParams
 from vigilo.operators import reports as R
+from vigilo.operators.models import latest_models
 from vigilo.plans.defaults import REPORT_DAY, REPORT_HOUR, WEB_ALERT, WEB_BATCH, WEB_TRAIN
-from vigilo.plans.modeling import FOREST, fit_with_names
+from vigilo.plans.modeling import FOREST, fit
+from vigilo.sources.sinks import write_models
 from vigilo.sources.tables import read_table, table_path
 from vigilo.streaming import jobs as S
 
@@ -28,9 +30,7 @@ from vigilo.streaming import jobs as S
 def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
     if out is not None and checkpoint is not None:
         return out, checkpoint
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    fallback = None if configured else tempfile.mkdtemp(prefix="vigilo-checkpoints-")
-    base = S.work_folder(spark, name, fallback=fallback)
+    base = S.work_folder(spark, name)
     return out or os.path.join(base, "sink"), checkpoint or os.path.join(base, "checkpoint")
 
 
@@ -47,13 +47,19 @@ STREAM_SCORE = FeatureParams(n_lags=3, max_n=None, days=7, max_age_h=48)
 
 def stream_score_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH,
                          params: FeatureParams = STREAM_SCORE, as_of: dt.datetime = REPORT_HOUR,
-                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Score every newly arrived point of a batch with its metric's latest model and stored history."""
-    metrics = read_table(spark, root, "metrics")
-    models, names = fit_with_names(metrics, batch, WEB_TRAIN, FOREST, as_of)
+                         out: str | None = None, checkpoint: str | None = None,
+                         models_path: str | None = None) -> DataFrame:
+    """Score every newly arrived point of a batch with its metric's latest model and stored history.
+
+    Models come from the model table ``models_path``; without one they are
+    trained and saved beside the sink before the stream starts.
+    """
     out, checkpoint = _folders(spark, "stream-score", out, checkpoint)
-    S.stream_score(spark, table_path(root, "metrics"), models, out, checkpoint, batch, params, as_of,
-                   model_names=names)
+    if models_path is None:
+        models_path = os.path.join(S.work_folder(spark, "stream-models"), "models")
+        write_models(fit(read_table(spark, root, "metrics"), batch, WEB_TRAIN, FOREST, as_of), models_path)
+    models = latest_models(spark.read.schema(schemas.MODELS).parquet(models_path))
+    S.stream_score(spark, table_path(root, "metrics"), models, out, checkpoint, batch, params, as_of)
     return _read_sink(spark, out, schemas.SCORES)
 
 
@@ -70,7 +76,11 @@ def stream_alert_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH,
 
 
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """What a ``foreachBatch`` sink holds; empty when no batch has written yet."""
-    if not os.path.isdir(path):
+    """Rows of a sink; empty when no micro-batch has written to it yet."""
+    names = [f.name for f in schema.fields]
+    try:
+        return spark.read.parquet(path).select(*names)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())

@@ -2,12 +2,14 @@
 
 Jobs never create sessions themselves; callers pass one in. ``build_session``
 is a convenience for command-line use and tests. ``checkpoint_dir`` reads the
-cluster's shared checkpoint folder from the session and only falls back to a
-caller-supplied folder when the setting is absent.
+cluster's shared checkpoint folder from the session.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (hours and weekdays of metric
@@ -59,17 +61,17 @@ def apply_job_settings(spark: SparkSession) -> None:
         spark.conf.set(key, REQUIRED_CONF[key])
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder: ``spark.checkpoint.dir`` or the context's checkpoint dir.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for tables and state that several steps share.
 
-    Only when neither is set (local runs and tests) is ``fallback`` installed
-    as the context's checkpoint dir. On a cluster the setting must name
-    shared storage.
+    It comes from ``spark.checkpoint.dir`` or the context's checkpoint folder
+    and must be storage that all executors reach. Only a local session, whose
+    tasks run in one process, gets a temporary folder when none is set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+    if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="vigilo-")
+        spark.sparkContext.setCheckpointDir(current)
+    return current.rstrip("/")

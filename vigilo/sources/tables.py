@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.functions.columns import ts_lit
+from vigilo.session import ensure_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,7 +25,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``."""
+    """Read ``<root>/<name>.parquet``; hours and days of its timestamps are UTC from here on."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 

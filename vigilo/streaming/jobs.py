@@ -33,17 +33,16 @@ from vigilo.operators import reports as R
 from vigilo.session import checkpoint_dir
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder, or a glob matching a single file."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return path if store.getFileStatus(place).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
-def work_folder(spark: SparkSession, name: str, fallback: str | None = None) -> str:
+def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a stream's sink and checkpoint under the shared checkpoint folder."""
-    base = checkpoint_dir(spark, fallback)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def hourly_counts(events: DataFrame, delay: str = "5 minutes", batch: str = "app_hourly") -> DataFrame:
@@ -70,7 +69,7 @@ def stream_ingest(spark: SparkSession, events_path: str, out: str, checkpoint: s
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source_path(events_path))
+    events = reader.parquet(source_path(spark, events_path))
     rows = hourly_counts(events, delay).withColumn("metric_date", F.to_date("metric_timestamp"))
     q = (rows.writeStream.format("parquet").outputMode("append").partitionBy("metric_date")
              .option("checkpointLocation", checkpoint).option("path", out)
@@ -98,7 +97,7 @@ def stream_score(spark: SparkSession, metrics_path: str, models: DataFrame, out:
                  model_names: DataFrame | None = None):
     """Score each micro-batch of new points from ``metrics_path`` into ``out/batch_id=<id>``."""
     schema = spark.read.parquet(metrics_path).schema
-    stream = spark.readStream.schema(schema).parquet(source_path(metrics_path))
+    stream = spark.readStream.schema(schema).parquet(source_path(spark, metrics_path))
     if batch is not None:
         stream = stream.where(F.col("metric_batch_name") == F.lit(batch))
 
@@ -120,7 +119,7 @@ def stream_alert(spark: SparkSession, scores_path: str, metrics: DataFrame, reci
                  wait: bool = True):
     """Re-evaluate the gate for metrics with new scores and append their messages to ``out/batch_id=<id>``."""
     schema = spark.read.parquet(scores_path).schema
-    stream = spark.readStream.schema(schema).parquet(source_path(scores_path))
+    stream = spark.readStream.schema(schema).parquet(source_path(spark, scores_path))
 
     def alert_batch(new_scores: DataFrame, batch_id: int) -> None:
         names = new_scores.select("metric_name").distinct()
