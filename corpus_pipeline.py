@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.llm import bpe, decontamination, near_duplicates, repeats, toxicity
-from vigilo.llm.tables import shared_folder
+from vigilo.session import checkpoint_dir
 from vigilo.sources.tables import read_table
 
 STAGES = [
@@ -26,7 +26,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents of ``root``; each result is written to the shared folder and read back."""
     docs = read_table(spark, root, "documents")
-    base = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    base = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{base}/{name}")
         docs = spark.read.parquet(f"{base}/{name}")
