@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.llm.fingerprints import BYTE_VALUES, buffers, range_hashes, small_batches, smallest_within
@@ -227,7 +227,10 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
     costs a shard no more than one.
     """
     pieces = stored(cut_pieces(docs, params), "pieces")
-    distinct = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
+    counted = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
+    # the sketch also lets through some anchors that occur once
+    distinct = (counted.repartition("anchor").withColumn("uses", F.sum("copies").over(Window.partitionBy("anchor")))
+                .where("uses > 1").drop("uses"))
 
     def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
         found = repeated_starts([r[2] for r in rows], params.length)
@@ -249,7 +252,7 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
         if rows:
             yield solve(rows)
 
-    solved = (distinct.repartition("anchor").sortWithinPartitions("anchor")
+    solved = (distinct.sortWithinPartitions("anchor")
               .mapInArrow(sort_shards, "anchor long, digest long, from array<int>, run array<int>").where(F.size("from") > 0))
     return (pieces.drop("piece").join(solved, ["anchor", "digest"])
             .select("doc_id", "start", F.explode(F.arrays_zip("from", "run")).alias("part"))
