@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ RECORD_ID = re.compile(rb"\r\nWARC-Record-ID:[ \t]*([^\r]*)", re.IGNORECASE)
 
 
 def write_archive(pages: DataFrame, path: str, per_file: int = 2_000) -> None:
-    """Write ``page_id, url, html`` as WARC files of at most ``per_file`` resource records.
+    """Write ``page_id, url, html`` as gzipped WARC files of at most ``per_file`` resource records.
 
     A hash of the id picks the file, and ids are ascending in it, so equal pages
     give equal files. A null address or page is written as empty.
@@ -37,7 +38,7 @@ def write_archive(pages: DataFrame, path: str, per_file: int = 2_000) -> None:
     parts = -(-pages.count() // per_file) or 1
     (pages.select("page_id", F.concat(head, body).alias("value"))
      .repartition(parts, "page_id").sortWithinPartitions("page_id").select("value")
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).text(path))
+     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path))
 
 
 def records(data: bytes) -> Iterator[tuple[int, int, str]]:
@@ -61,13 +62,26 @@ def records(data: bytes) -> Iterator[tuple[int, int, str]]:
         at = stop
 
 
+def unpacked(content: bytes) -> bytes:
+    """The archive inside a gzip file, as far as damage lets it be read; other content as it is."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    reader, parts = zlib.decompressobj(wbits=31), []
+    try:
+        for start in range(0, len(content), 1 << 16):
+            parts.append(reader.decompress(content[start:start + (1 << 16)]))
+    except zlib.error:
+        pass  # what is missing shows as damaged records
+    return b"".join(parts)
+
+
 def hash_records(spark: SparkSession, path: str) -> DataFrame:
     """``file`` (its name without Spark's write id), ``node`` (from 0, by offset), ``start, stop, record_id, digest`` of every record."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = content.as_py()
+                data = unpacked(content.as_py())
                 rows = [{"file": WRITE_ID.sub("", file.rsplit("/", 1)[-1]), "node": i, "start": start, "stop": start + size, "record_id": name,
                          "digest": hashlib.sha256(data[start:start + size]).hexdigest()}
                         for i, (start, size, name) in enumerate(records(data))]
