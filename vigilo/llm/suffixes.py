@@ -141,14 +141,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     before[order[1:]] = order[:-1]
     own = np.flatnonzero((before >= 0) & ((before == 0) | (text[np.arange(n) - 1] != text[np.maximum(before, 0) - 1]) | (np.arange(n) == 0)))
     padded = np.concatenate([text, np.zeros(16, dtype=np.uint8)])
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
-    reach, alive, at = np.zeros(n, dtype=np.int64), own, 0
-    length = np.zeros(n, dtype=np.int64)
+    words = np.ndarray(n + 1, dtype="<u8", buffer=padded, strides=(1,))  # the eight bytes from each place on
+    reach, length, alive, at = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64), own, 0
     while len(alive):
         left, right = np.minimum(alive + at, n), np.minimum(before[alive] + at, n)
-        equal = words[left] == words[right]
-        whole = equal.all(axis=1)
-        length[alive] = at + np.where(whole, 8, equal.argmin(axis=1))
+        differ = words[left] ^ words[right]
+        whole = differ == 0
+        lowest = (differ & (~differ + np.uint64(1))).astype(np.float64)  # the first differing bit
+        length[alive] = at + np.where(whole, 8, np.log2(np.maximum(lowest, 1)).astype(np.int64) >> 3)
         alive, at = alive[whole & (np.maximum(left, right) + 8 < n)], at + 8
     limit = n - np.maximum(np.arange(n), before)
     reach[own] = own + np.minimum(length, limit)[own]
