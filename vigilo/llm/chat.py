@@ -54,10 +54,11 @@ def _ancestor_tables(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         hops.append(way.select("tree_id", "message_id", "up"))
         higher = way.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next_up"),
                             F.col("depth").alias("more_depth"), F.col("total").alias("more_total"))
-        way = stored(way.join(higher, ["tree_id", "up"], "left").select(
+        ended = way.where(F.col("up").isNull())
+        way = stored(way.where(F.col("up").isNotNull()).join(higher, ["tree_id", "up"]).select(
             "tree_id", "message_id", F.col("next_up").alias("up"),
-            (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total")), "reply-links")
+            (F.col("depth") + F.col("more_depth")).alias("depth"),
+            (F.col("total") + F.col("more_total")).alias("total")).unionByName(ended), "reply-links")
         step *= 2
     return hops, way.where(F.col("up").isNull())
 
@@ -89,7 +90,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = (ways.join(parents, ["tree_id", "message_id"], "left_anti")
             .withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
             .select("tree_id", "branch", F.col("message_id").alias("leaf_id"), "message_id", "depth"))
-    for k, hop in enumerate(hops):
+    for k, hop in reversed(list(enumerate(hops))):  # longest first, so that few rows pass through most joins
         here = F.struct("message_id", "depth")
         above = F.struct(F.col("up").alias("message_id"), (F.col("depth") - 2**k).alias("depth"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
