@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -224,13 +225,15 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
     """``doc_id, start, run``: ``run`` strings from byte ``start`` on that all occur elsewhere, too.
 
     Equal pieces are counted first and sorted once, so a passage with many copies
-    costs a shard no more than one.
+    costs a shard no more than one. Where every piece of an anchor has copies, all
+    their strings repeat and nothing is left to sort.
     """
     pieces = stored(cut_pieces(docs, params), "pieces")
     counted = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
     # the sketch also lets through some anchors that occur once
-    distinct = (counted.repartition("anchor").withColumn("uses", F.sum("copies").over(Window.partitionBy("anchor")))
-                .where("uses > 1").drop("uses"))
+    alike = Window.partitionBy("anchor")
+    distinct = (counted.repartition("anchor").withColumn("uses", F.sum("copies").over(alike))
+                .withColumn("settled", F.min("copies").over(alike) > 1).where("uses > 1").drop("uses"))
 
     def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
         found = repeated_starts([r[2] for r in rows], params.length)
@@ -240,9 +243,19 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
             "anchor": pa.array([r[0] for r in rows], pa.int64()), "digest": pa.array([r[1] for r in rows], pa.int64()),
             "from": pa.array([r[0] for r in runs], pa.list_(pa.int32())), "run": pa.array([r[1] for r in runs], pa.list_(pa.int32()))})
 
+    def whole_pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+        strings = pc.binary_length(batch.column("piece")).to_numpy() - params.length + 1
+        each = np.arange(batch.num_rows + 1, dtype=np.int32)
+        return pa.RecordBatch.from_pydict({
+            "anchor": batch.column("anchor"), "digest": batch.column("digest"),
+            "from": pa.ListArray.from_arrays(each, np.zeros(batch.num_rows, dtype=np.int32)),
+            "run": pa.ListArray.from_arrays(each, strings.astype(np.int32))})
+
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
+            yield whole_pieces(batch.filter(batch.column("settled")))
+            batch = batch.filter(pc.invert(batch.column("settled")))
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "piece", "copies"))):
                 if size >= params.shard and row[0] != rows[-1][0]:
                     yield solve(rows)
