@@ -68,18 +68,24 @@ def amount_decimal(text: Column) -> Column:
     return F.when(amount == 0.0, F.lit(0).cast("decimal(38,12)")).when(exact.cast("double") == amount, exact)
 
 
+def exact_sum(decimals: Column, amounts: Column) -> Column:
+    """Sum of amounts that does not depend on the order of the additions.
+
+    Decimals are added and only then turned into a double. Where a decimal
+    can't hold an amount or the sum, doubles are added instead.
+    """
+    exact = F.when(F.count(decimals) == F.count(F.lit(1)), F.try_sum(decimals).cast("double"))
+    return F.coalesce(exact, F.sum(amounts))
+
+
 def daily_user_amounts(events: DataFrame, batch: str = "app_daily") -> DataFrame:
     """One money series per user: the exact decimal sum of amounts per UTC day, stamped at day end."""
     m = money_amounts(events).where(F.col("user_id").isNotNull())
-    # Amounts are summed as decimals and only then turned into a double, so the
-    # result does not depend on the order of the additions. Where a decimal
-    # can't hold an amount or the sum, doubles are added instead.
     g = m.groupBy("user_id", day_end(F.col("event_ts")).alias("metric_timestamp")).agg(
-        F.when(F.count("amount_dec") == F.count(F.lit(1)), F.try_sum("amount_dec").cast("double")).alias("exact"),
-        F.sum("amount").alias("rounded"))
+        exact_sum(F.col("amount_dec"), F.col("amount")).alias("metric_value"))
     return g.select("metric_timestamp", F.lit(batch).alias("metric_batch_name"),
                     F.concat(F.lit("user_"), F.col("user_id").cast("string"), F.lit("_value_last24h")).alias("metric_name"),
-                    F.coalesce("exact", "rounded").alias("metric_value"))
+                    "metric_value")
 
 
 def event_counts(events: DataFrame, period_end: Column, names: list[str] | None = None) -> DataFrame:
@@ -116,19 +122,23 @@ def hourly_batch(events: DataFrame, batch: str = "app_hourly") -> DataFrame:
     sum of distinct purchase amounts; ``purchase_per_pageview_last1h``:
     purchases over pageviews of the same hour, where both exist.
     """
-    t = hour_end(F.col("event_ts"))
-    counts = event_counts(deduplicate_events(events.select("event_id", *DELIVERY_ORDER)), t)
-    count_rows = counts.select("metric_timestamp",
-                               F.concat(F.col("event_name"), F.lit("_count_last1h")).alias("metric_name"),
-                               F.col("n").cast("double").alias("metric_value"))
-    purchases = money_amounts(events).where(F.col("event_name") == "purchase")
-    amount_rows = purchases.groupBy(hour_end(F.col("event_ts")).alias("metric_timestamp")).agg(
-        F.sum("amount_dec").cast("double").alias("metric_value")).select(
-        "metric_timestamp", F.lit("purchase_amount_last1h").alias("metric_name"), "metric_value")
-    num = counts.where(F.col("event_name") == "purchase").select("metric_timestamp", F.col("n").cast("double").alias("metric_value"))
-    den = counts.where(F.col("event_name") == "pageview").select("metric_timestamp", F.col("n").cast("double").alias("metric_value"))
-    ratio_rows = ratio_metric(num, den, "purchase_per_pageview_last1h")
-    return conform_batch(union_metrics(count_rows, amount_rows, ratio_rows), batch)
+    ev = deduplicate_events(events.select("event_id", *DELIVERY_ORDER))
+    is_purchase = F.col("event_name") == "purchase"
+    amount = F.when(is_purchase, F.col("amount"))
+    counts = ev.groupBy(hour_end(F.col("event_ts")).alias("metric_timestamp"), "event_name").agg(
+        F.count("event_id").cast("double").alias("n"), exact_sum(amount_decimal(amount), parse_amount(amount)).alias("total"))
+    hour = Window.partitionBy("metric_timestamp")  # one row per event name
+    counts = counts.withColumn("pageviews", F.max(F.when(F.col("event_name") == "pageview", F.col("n"))).over(hour))
+
+    def point(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("metric_name"), value.alias("metric_value"))
+
+    count = point(F.concat("event_name", F.lit("_count_last1h")), F.col("n"))
+    total = point(F.lit("purchase_amount_last1h"), F.col("total"))
+    ratio = point(F.lit("purchase_per_pageview_last1h"), F.try_divide("n", "pageviews"))
+    points = (F.when(is_purchase & F.col("pageviews").isNotNull(), F.array(count, total, ratio))
+              .when(is_purchase, F.array(count, total)).otherwise(F.array(count)))
+    return conform_batch(counts.select("metric_timestamp", F.inline(points)), batch)
 
 
 def daily_batch(events: DataFrame, batch: str = "app_daily") -> DataFrame:

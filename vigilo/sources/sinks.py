@@ -8,10 +8,13 @@ committed once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilo import schemas
+from vigilo.session import checkpoint_dir
 
 WRITE_MODES = ("append", "truncate", "write_if_empty")
 
@@ -40,6 +43,13 @@ def _write_partitioned(df: DataFrame, path: str, mode: str) -> None:
     with_metric_date(df).write.mode(spark_mode).partitionBy("metric_date").parquet(path)
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that several steps read to the shared folder, and read it back from there."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_metrics(batch: DataFrame, path: str, mode: str = "append") -> None:
     """Store metric points by day. ``mode``: append (default), truncate or write_if_empty."""
     cols = [f.name for f in schemas.METRICS.fields]
