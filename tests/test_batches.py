@@ -9,7 +9,8 @@ from conftest import data_dir
 from vigilo.config import all_params, default_params
 from vigilo.operators import alerts as A
 from vigilo.operators import features as FT
-from vigilo.plans import batches
+from vigilo.plans import alerting, batches
+from vigilo.plans.defaults import WEB_ALERT
 from vigilo.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 12, 1)
@@ -57,6 +58,16 @@ def test_run_all_batches_equal_single_batches(spark):
         assert _rows(got.where(F.col("metric_batch_name") == name), cols) == _rows(alone, cols)
 
 
+def test_single_batch_job_uses_the_configuration_of_its_batch(spark):
+    root = data_dir("sf0.001")
+    configured = {p.name: p.alert for p in all_params(read_table(spark, root, "batch_config"))}
+    assert configured["infra_5m"] != WEB_ALERT
+    cols = ["metric_name", "metric_timestamp", "metric_value", "prob_anomaly_smooth", "alert_status"]
+    own = _rows(alerting.alert_flags(spark, root, batch="infra_5m"), cols)
+    assert own == _rows(alerting.alert_flags(spark, root, "infra_5m", configured["infra_5m"]), cols)
+    assert own != _rows(alerting.alert_flags(spark, root, "infra_5m", WEB_ALERT), cols)
+
+
 def test_shared_metric_name_is_rejected(spark):
     from vigilo import schemas
     t = dt.datetime(2026, 11, 30)

@@ -16,6 +16,7 @@ from vigilo.functions.columns import hours_between, ts_lit
 from vigilo.operators import alerts as A
 from vigilo.operators.features import trim_to_newest
 from vigilo.plans.defaults import REPORT_DAY, REPORT_HOUR, WEB_ALERT, WEB_BATCH
+from vigilo.plans.settings import batch_settings
 from vigilo.sources.tables import read_table, scan_metrics, since
 
 
@@ -44,24 +45,27 @@ def _history(spark, root, batch, p, as_of, now=None):
     return A.alert_history(m, s, batch, p, as_of, now)
 
 
-def alert_flags(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_flags(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                 as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Flagged newest ``max_n`` ranks of every scored metric, before any gate."""
+    params = params or batch_settings(spark, root, batch).alert
     return _history(spark, root, batch, params, as_of).select(
         "metric_timestamp", "metric_batch_name", "metric_name", "metric_value", "metric_recency_rank",
         "prob_anomaly_smooth", "alert_status")
 
 
-def any_recent_alert(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def any_recent_alert(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                      as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Per metric: 1 when any kept row is flagged."""
+    params = params or batch_settings(spark, root, batch).alert
     h = _history(spark, root, batch, params, as_of)
     return h.groupBy("metric_name").agg(F.max("alert_status").alias("has_alert_in_max_n"))
 
 
-def alert_summary(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_summary(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                   as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Per metric: a flag among the newest ``last_n`` ranks, and the kept row count."""
+    params = params or batch_settings(spark, root, batch).alert
     h = _history(spark, root, batch, params, as_of)
     return h.groupBy("metric_name").agg(
         F.max(F.when(F.col("metric_recency_rank") <= F.lit(params.last_n), F.col("alert_status"))
@@ -69,9 +73,10 @@ def alert_summary(spark: SparkSession, root: str, batch: str = WEB_BATCH, params
         F.count(F.lit(1)).alias("metric_name_n_observations"))
 
 
-def alert_gate_report(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_gate_report(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                       as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Per scored metric: each gate's outcome and whether it fires."""
+    params = params or batch_settings(spark, root, batch).alert
     h = _history(spark, root, batch, params, as_of)
     g = h.groupBy("metric_name").agg(
         F.max(F.when(F.col("metric_recency_rank") <= F.lit(params.last_n), F.col("alert_status"))
@@ -87,23 +92,26 @@ def alert_gate_report(spark: SparkSession, root: str, batch: str = WEB_BATCH, pa
          & (F.col("n_observations") >= F.lit(params.min_obs))).alias("fires"))
 
 
-def alert_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                   as_of: dt.datetime = REPORT_HOUR, now: dt.datetime | None = None) -> DataFrame:
     """Scored history of every metric of ``batch`` that fires now, by name then time."""
+    params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
     return A.alert(m, s, batch, params, as_of, now)
 
 
-def firing_rows(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def firing_rows(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                 as_of: dt.datetime = REPORT_HOUR, now: dt.datetime | None = None) -> DataFrame:
     """The rows ``alert_metrics`` returns, without the final sort (for further per-metric work)."""
+    params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
     return A.alert(m, s, batch, params, as_of, now, order=False)
 
 
-def alert_offsets(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_offsets(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                   as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Alert rows numbered from the newest: 0, -1, -2, ..."""
+    params = params or batch_settings(spark, root, batch).alert
     rows = firing_rows(spark, root, batch, params, as_of)
     return offsets(rows).select("metric_timestamp", "metric_batch_name", "metric_name", "metric_value", "offset")
 
@@ -144,7 +152,7 @@ def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
         "metric_timestamp", "metric_name", "prob_normal", "prob_anomaly")
 
 
-def threshold_sweep(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def threshold_sweep(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                     thresholds: tuple[float, ...] = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0),
                     as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Firing metrics and flagged alert rows at each candidate threshold.
@@ -152,6 +160,7 @@ def threshold_sweep(spark: SparkSession, root: str, batch: str = WEB_BATCH, para
     Smoothing and ranks do not depend on the threshold, so they are computed
     once; each smoothed row then fans out to the candidate thresholds.
     """
+    params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
     p = params
     scored = trim_to_newest(A.scored_points(m, s, batch, as_of, p.days), p.max_n + p.smooth_n)
@@ -222,15 +231,16 @@ def investigate_metric(spark: SparkSession, root: str, metric_name: str = "gw_re
 
 
 def investigate_firing_metrics(spark: SparkSession, root: str, batch: str = WEB_BATCH,
-                               params: AlertParams = WEB_ALERT, today: dt.date = REPORT_DAY,
+                               params: AlertParams | None = None, today: dt.date = REPORT_DAY,
                                as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """The drill-down of every firing metric at once, each cut to 100 rows."""
+    params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
     firing = A.alert(m, s, batch, params, as_of, order=False).select("metric_name").distinct()
     return investigate(m, s, firing, None, today)
 
 
-def alert_backtest(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams = WEB_ALERT,
+def alert_backtest(spark: SparkSession, root: str, batch: str = WEB_BATCH, params: AlertParams | None = None,
                    first_run: dt.datetime = dt.datetime(2026, 11, 24, 1), last_run: dt.datetime = REPORT_HOUR
                    ) -> DataFrame:
     """Replay the hourly alert run at every whole hour from ``first_run`` to ``last_run``.
@@ -240,6 +250,7 @@ def alert_backtest(spark: SparkSession, root: str, batch: str = WEB_BATCH, param
     it (at most ``days * 24`` runs), and the run hour becomes part of every
     window key. One row per run and firing metric.
     """
+    params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
     p = params
     span_start = first_run - dt.timedelta(days=p.days)
