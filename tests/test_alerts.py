@@ -46,6 +46,19 @@ def test_tied_timestamps_share_rank(spark):
     assert len(pts) == 6
 
 
+def test_long_history_is_smoothed_like_a_short_one(spark):
+    # ties, repeats, a null name, and blocks shorter than a frame
+    rows = [(NOW - dt.timedelta(minutes=17 * (i // 2 if i % 5 else i)), "b", name, float(i), i % 8 / 8)
+            for i in range(60) for name in ("m", "n", None) if name != "n" or i < 3]
+    df = spark.createDataFrame(rows + rows[:4], "metric_timestamp timestamp, metric_batch_name string, metric_name string, "
+                                                "metric_value double, prob_anomaly double")
+    want = A.smooth_scores(df, 3)
+    for block_ranks in (2, 7, 10_000):
+        got = A.smooth_long_scores(df, 3, block_ranks=block_ranks).select(want.columns)
+        assert got.count() == len(rows) + 4
+        assert got.exceptAll(want).isEmpty()
+
+
 def _gate_case(spark, n_points, flagged_ranks, age, max_n=72, debug=False):
     newest = NOW - age
     ts = [newest - dt.timedelta(hours=i) for i in range(n_points)]

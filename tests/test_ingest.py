@@ -46,7 +46,8 @@ def _events(spark, n=400, seed=3):
 def test_late_deliveries_match_brute_force(spark):
     rows = _events(spark)
     df = spark.createDataFrame(rows, "event_id long, event_ts timestamp, received_at timestamp")
-    got = sorted((r[0], r[1], r[2], r[3]) for r in IG.late_deliveries(df, 300, bucket_seconds=700).collect())
+    got = sorted(tuple(r) for r in IG.late_deliveries(df, 300).collect())
+    assert got == sorted(tuple(r) for r in IG.late_deliveries(df, 300, bucket_seconds=700).collect())
     exp = []
     for e, ev, recv in rows:
         earlier = [x[1] for x in rows if x[2] < recv]

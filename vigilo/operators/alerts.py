@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vigilo.config import AlertParams
 from vigilo.functions.columns import hours_between, ts_lit
-from vigilo.operators.features import METRIC_KEY, trim_to_newest
+from vigilo.operators.features import METRIC_KEY, recency_rank_by_hour, trim_to_newest
 from vigilo.sources.tables import scan_metrics, since
 
 ALERT_COLS = ["metric_timestamp", "metric_batch_name", "metric_name", "metric_value",
@@ -77,6 +77,24 @@ def smooth_scores(scored: DataFrame, smooth_n: int, keys: Sequence[str] = METRIC
     return ranked.withColumn("prob_anomaly_smooth", F.avg("prob_anomaly").over(frame))
 
 
+def smooth_long_scores(scored: DataFrame, smooth_n: int, keys: Sequence[str] = METRIC_KEY,
+                       block_ranks: int = 10_000) -> DataFrame:
+    """``smooth_scores`` for histories of any length: no task holds a whole series.
+
+    Ranks are cut into blocks. The oldest rows that a block's frames reach lie
+    in later blocks, so each row is also sent to the blocks that need it and
+    kept only in its own.
+    """
+    ranked = recency_rank_by_hour(scored, keys)
+    rank = F.col("metric_recency_rank")
+    own = F.floor(rank / block_ranks)
+    needed_from = F.floor(F.greatest(rank - smooth_n, F.lit(0)) / block_ranks)
+    sent = ranked.withColumn("_block", F.explode(F.sequence(needed_from, own)))
+    frame = _w([*keys, "_block"]).orderBy("metric_recency_rank").rangeBetween(0, smooth_n)
+    return (sent.withColumn("prob_anomaly_smooth", F.avg("prob_anomaly").over(frame))
+                .where(F.col("_block") == own).drop("_block"))
+
+
 def flag(smooth: Column, threshold: float | Column, debug: bool | Column = False) -> Column:
     """1 when the debug switch is on or the smoothed score reaches the threshold; NaN never does."""
     thr = threshold if isinstance(threshold, Column) else F.lit(float(threshold))

@@ -36,6 +36,24 @@ def recency_rank(df: DataFrame, keys: Sequence[str] = METRIC_KEY, name: str = "m
     return df.withColumn(name, F.rank().over(_w(keys).orderBy(F.col("metric_timestamp").desc())))
 
 
+def recency_rank_by_hour(df: DataFrame, keys: Sequence[str] = METRIC_KEY, name: str = "metric_recency_rank") -> DataFrame:
+    """``recency_rank`` without a window over a whole series.
+
+    Points are ranked within each hour; the row counts of the later hours, from
+    a table of one row per metric and hour, are added.
+    """
+    # a struct, since null names inside it still join
+    hour = F.struct(*keys, F.date_trunc("hour", "metric_timestamp").alias("hour"))
+    x = df.withColumn("_hour", hour)
+    sizes = x.groupBy("_hour").agg(F.count(F.lit(1)).alias("_size"))
+    newer = (Window.partitionBy(*[f"_hour.{k}" for k in keys]).orderBy(F.col("_hour.hour").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    later = sizes.select("_hour", F.coalesce(F.sum("_size").over(newer), F.lit(0)).alias("_later"))
+    within = F.rank().over(Window.partitionBy("_hour").orderBy(F.col("metric_timestamp").desc()))
+    return x.withColumn(name, within).join(later, "_hour").select(
+        *df.columns, (F.col(name) + F.col("_later")).cast("int").alias(name))
+
+
 def trim_to_newest(df: DataFrame, n: int, keys: Sequence[str] = METRIC_KEY, dense: bool = False) -> DataFrame:
     """Keep the rows ranked ``<= n`` per metric (ties kept) and nothing else.
 

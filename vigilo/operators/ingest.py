@@ -147,28 +147,32 @@ def daily_batch(events: DataFrame, batch: str = "app_daily") -> DataFrame:
                                        signup_churn_ratio(events, batch).drop("metric_batch_name")), batch)
 
 
-def late_deliveries(events: DataFrame, delay_seconds: int = 300, bucket_seconds: int = 60) -> DataFrame:
+def late_deliveries(events: DataFrame, delay_seconds: int = 300, bucket_seconds: int = 1) -> DataFrame:
     """Deliveries a stream with a ``delay_seconds`` watermark on event time may drop.
 
     Deliveries arrive in ``received_at`` order; one is late when its
     ``event_ts`` is more than the delay before the greatest ``event_ts`` among
     deliveries received strictly earlier. That running maximum is a global
-    ordered scan, computed in distributed steps: deliveries fall into
-    fixed ``received_at`` buckets; within a bucket, a window gives the maximum
-    over earlier rows; a per-bucket table (one row per bucket, bounded by the
-    time span, not by the data volume) gives the maximum over all earlier
-    buckets, and is broadcast back.
+    ordered scan, computed in three levels: over the distinct arrival times of
+    a bucket, over the buckets of a day, and over the days. Arrival times are
+    whole microseconds, so the default bucket orders at most a million rows
+    however heavy the traffic.
     """
     ev = events.select("event_id", "event_ts", "received_at")
-    micros = F.unix_micros("received_at")
-    ev = ev.withColumn("_bucket", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
-    w = Window.partitionBy("_bucket").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    local = ev.withColumn("_local_max", F.max("event_ts").over(w))
-    per_bucket = ev.groupBy("_bucket").agg(F.max("event_ts").alias("_bmax"))
-    wp = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.withColumn("_prior_max", F.max("_bmax").over(wp)).select("_bucket", "_prior_max")
-    j = local.join(F.broadcast(prior), "_bucket", "left")
-    seen = F.greatest(F.col("_local_max"), F.col("_prior_max"))
-    behind = F.timestamp_diff("SECOND", F.col("event_ts"), seen)
-    late = j.where(seen.isNotNull() & (F.col("event_ts") < seen - F.expr(f"INTERVAL {delay_seconds} SECONDS")))
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000))
+    placed = ev.withColumn("_bucket", bucket).withColumn("_day", F.floor(F.col("_bucket") * bucket_seconds / 86_400))
+
+    def newest_before(rows: DataFrame, within: list[str], order: str, name: str) -> DataFrame:
+        w = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.max("_newest").over(w)).drop("_newest")
+
+    newest = F.max("event_ts").alias("_newest")
+    days = newest_before(placed.groupBy("_day").agg(newest), [], "_day", "_days_before")
+    buckets = newest_before(placed.groupBy("_day", "_bucket").agg(newest), ["_day"], "_bucket", "_buckets_before")
+    times = newest_before(placed.groupBy("_bucket", "received_at").agg(newest), ["_bucket"], "received_at", "_times_before")
+    before = times.join(buckets.join(days, "_day"), "_bucket").select(
+        "received_at", F.greatest("_times_before", "_buckets_before", "_days_before").alias("_seen"))
+    late = ev.join(before, "received_at").where(
+        F.col("event_ts") < F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds)))
+    behind = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("_seen"))
     return late.select("event_id", "event_ts", "received_at", behind.cast("bigint").alias("behind_seconds"))

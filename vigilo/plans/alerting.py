@@ -35,7 +35,7 @@ def smooth_scores(spark: SparkSession, root: str, batch: str = WEB_BATCH, days:
                   smooth_n: int = WEB_ALERT.smooth_n, as_of: dt.datetime = REPORT_HOUR) -> DataFrame:
     """Smoothed scores over the whole lookback, no cut."""
     m, s = _tables(spark, root)
-    out = A.smooth_scores(A.scored_points(m, s, batch, as_of, days), smooth_n)
+    out = A.smooth_long_scores(A.scored_points(m, s, batch, as_of, days), smooth_n)
     return out.select("metric_timestamp", "metric_batch_name", "metric_name", "metric_value",
                       "metric_recency_rank", "prob_anomaly_smooth")
 

@@ -34,8 +34,8 @@ def scan_metric_lookback(spark: SparkSession, root: str, batch: str = WEB_BATCH,
 def recency_rank(spark: SparkSession, root: str) -> DataFrame:
     """Every point ranked newest first within its batch and metric; ties share a rank."""
     m = _named(read_table(spark, root, "metrics"))
-    return FT.recency_rank(m, SERIES).select("metric_timestamp", "metric_batch_name", "metric_name",
-                                             "metric_value", "metric_recency_rank")
+    return FT.recency_rank_by_hour(m, SERIES).select("metric_timestamp", "metric_batch_name", "metric_name",
+                                                     "metric_value", "metric_recency_rank")
 
 
 def latest_points(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
