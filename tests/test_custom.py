@@ -1,4 +1,4 @@
-"""Metric and feature queries that users write themselves, and hourly metrics of a few events."""
+"""Metric, feature and alert queries that users write themselves, and hourly metrics of a few events."""
 
 import datetime as dt
 import os
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vigilo.config import ModelParams
 from vigilo.operators import ingest as IG
+from vigilo.operators.reports import ReportStyle
 from vigilo.plans import custom
 
 START = dt.datetime(2026, 11, 1)
@@ -54,3 +55,22 @@ def test_hourly_metrics_count_first_deliveries_and_keep_large_amounts(spark):
     got = {(r["metric_timestamp"].hour, r["metric_name"]): r["metric_value"] for r in IG.hourly_batch(events).collect()}
     assert got == {(1, "purchase_count_last1h"): 2.0, (1, "pageview_count_last1h"): 1.0, (1, "purchase_amount_last1h"): 1e30,
                    (1, "purchase_per_pageview_last1h"): 2.0, (2, "purchase_count_last1h"): 1.0, (2, "purchase_amount_last1h"): 0.1}
+
+
+def test_alert_query_writes_messages_in_the_given_style(spark, scratch_dir):
+    spark.createDataFrame([("b", "a@example.org; b@example.org")], "metric_batch_name string, alert_emails_to string"
+                          ).write.parquet(f"{scratch_dir}/batch_config.parquet")
+    rows = [(START + dt.timedelta(hours=h), "b", "m", float(h), h / 4, int(h == 4)) for h in range(1, 5)]
+    rows += [(START, "b", "m", float("nan"), 0.5, 0), (START, "b", None, 1.0, 0.5, 0), (START, "other", "m", 7.0, 1.0, 1)]
+    table = spark.createDataFrame(rows, "metric_timestamp timestamp, metric_batch_name string, metric_name string, "
+                                        "metric_value double, prob_anomaly_smooth double, alert_status int")
+    style = ReportStyle("#", "! ", ". ", "ALERT", lambda v: F.format_string("%.1f EUR", v))
+    out = f"{scratch_dir}/outbox"
+    got = custom.alert_custom_query(spark, scratch_dir, table, out=out, style=style, chart_rows=2)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows[:4] + rows[-1:])
+    sent = {r["metric_batch_name"]: r for r in spark.read.parquet(out).collect()}
+    assert sent["b"]["recipients"] == ["a@example.org", "b@example.org"] and sent["other"]["recipients"] == []
+    assert sent["b"]["subject"].startswith("ALERT [m]") and sent["b"]["n_points"] == 2
+    newest, before = sent["b"]["body"].split("\n")[2:4]
+    assert newest.count("#") == 50 and "4.0 EUR  ! 100%" in newest
+    assert before.count("#") == 37 and "3.0 EUR  . 75%" in before

@@ -1,21 +1,24 @@
-"""Jobs that take a user's own metric or feature query, as Spark SQL text or a DataFrame."""
+"""Jobs that take a user's own metric, feature or alert query, as Spark SQL text or a DataFrame."""
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.config import ModelParams
 from vigilo.functions.columns import is_finite, ts_lit
+from vigilo.operators import alerts as A
 from vigilo.operators import features as FT
 from vigilo.operators import ingest as IG
 from vigilo.operators import models as MD
-from vigilo.plans.defaults import FOREST, REPORT_HOUR, WEB_BATCH
+from vigilo.operators import reports as R
+from vigilo.plans.defaults import FOREST, REPORT_DAY, REPORT_HOUR, WEB_BATCH
 from vigilo.sources.queries import user_table
-from vigilo.sources.sinks import store_once, write_metrics, write_scores
+from vigilo.sources.sinks import store_once, write_metrics, write_outbox, write_scores
+from vigilo.sources.tables import read_table
 
 # Share of error events per app version and day, and the number of users ever seen.
 APP_HEALTH = """
@@ -45,6 +48,27 @@ FROM (SELECT metric_name, inline(array(
 GROUP BY at, metric_name
 """
 
+# Metrics whose newest value lies outside the range of their past week.
+OUT_OF_RANGE = """
+WITH recent AS (
+  SELECT DISTINCT metric_timestamp, metric_batch_name, metric_name, metric_value FROM {metrics}
+  WHERE metric_timestamp BETWEEN :ts - INTERVAL 7 DAYS AND :ts AND NOT isnan(metric_value)),
+newest AS (SELECT metric_batch_name, metric_name, max(metric_timestamp) AS at FROM recent GROUP BY ALL),
+week AS (
+  SELECT metric_batch_name, metric_name, at,
+         min(metric_value) FILTER (WHERE metric_timestamp < at) AS low,
+         max(metric_value) FILTER (WHERE metric_timestamp < at) AS high,
+         min(metric_value) FILTER (WHERE metric_timestamp = at) AS newest_low,
+         max(metric_value) FILTER (WHERE metric_timestamp = at) AS newest_high
+  FROM recent JOIN newest USING (metric_batch_name, metric_name) GROUP BY ALL),
+marked AS (
+  SELECT recent.*, metric_timestamp = at AND (metric_value > high OR metric_value < low) AS outside
+  FROM recent JOIN week USING (metric_batch_name, metric_name) WHERE newest_high > high OR newest_low < low)
+SELECT metric_timestamp, metric_batch_name, metric_name, metric_value,
+       CAST(outside AS DOUBLE) AS prob_anomaly_smooth, CAST(outside AS INT) AS alert_status
+FROM marked
+"""
+
 
 def ingest_custom_metrics(spark: SparkSession, root: str, query: str | DataFrame = APP_HEALTH,
                           batch: str = "app_custom", ts: dt.datetime = REPORT_HOUR, out: str | None = None,
@@ -88,3 +112,24 @@ def score_custom_features(spark: SparkSession, root: str, query: str | DataFrame
         scores = store_once(scores, "scores")
         write_scores(scores, out)
     return rows.join(scores, ["metric_timestamp", "metric_name"])
+
+
+def alert_custom_query(spark: SparkSession, root: str, query: str | DataFrame = OUT_OF_RANGE,
+                       as_of: dt.datetime = REPORT_HOUR, today: dt.date = REPORT_DAY, out: str | None = None,
+                       style: R.ReportStyle = R.STANDARD_STYLE, chart_rows: int = 72) -> DataFrame:
+    """The rows of a user's alert query; every metric in them fires.
+
+    The query returns the columns of ``operators.alerts.ALERT_COLS``. Rows with
+    a null or NaN in one of them are dropped. With ``out``, one message per
+    metric goes to its batch's recipients; it charts the newest ``chart_rows``
+    rows of the metric, and all of them are returned.
+    """
+    rows = A.clean_alert_rows(user_table(spark, root, query, as_of)).select(*A.ALERT_COLS)
+    if out is not None:
+        rows = store_once(rows, "alerts")
+        newest = Window.partitionBy("metric_batch_name", "metric_name").orderBy(
+            F.col("metric_timestamp").desc(), F.col("metric_value").desc())
+        charted = rows.withColumn("_row", F.row_number().over(newest)).where(F.col("_row") <= chart_rows).drop("_row")
+        recipients = R.recipient_table(read_table(spark, root, "batch_config"))
+        write_outbox(R.messages(charted, recipients, today, style), out)
+    return rows

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigilo.config import FeatureParams
-from vigilo.functions.columns import hours_between, ts_lit
+from vigilo.functions.columns import hour_end, hours_between, is_finite, ts_lit
 from vigilo.operators import features as FT
 from vigilo.plans.defaults import INFRA_BATCH, REPORT_HOUR, WEB_ALERT, WEB_BATCH, WEB_TRAIN
 from vigilo.sources.sinks import overwrite_table
@@ -45,6 +45,18 @@ def latest_points(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
                                             "metric_value", "metric_recency_rank")
 
 
+def hourly_metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Count, least, mean and greatest finite value of every metric and hour, stamped with the hour's end.
+
+    Repeated rows count once; different values at one time all count.
+    """
+    points = _named(read_table(spark, root, "metrics")).where(is_finite(F.col("metric_value")))
+    points = points.select(*SERIES, "metric_timestamp", "metric_value").distinct()
+    return points.groupBy(*SERIES, hour_end(F.col("metric_timestamp")).alias("metric_timestamp")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("metric_value").alias("min_value"),
+        F.avg("metric_value").alias("mean_value"), F.max("metric_value").alias("max_value"))
+
+
 def metric_freshness(spark: SparkSession, root: str, now: dt.datetime = REPORT_HOUR,
                      max_age_h: int = 24) -> DataFrame:
     """Newest point and age in whole hours of every metric, with a freshness flag."""
