@@ -61,7 +61,8 @@ def test_repeated_passages_go_but_the_first(docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], (r["text"] or "").encode().split()) for r in found} == expected
 
 
-def test_all_copies_of_repeated_strings_go(docs, texts):
+@pytest.mark.parametrize("shard", [suffixes.DEFAULT.shard, 2_000, 1])  # with 1, all strings are counted by hash
+def test_all_copies_of_repeated_strings_go(docs, texts, shard):
     places = {}
     for i, text in texts.items():
         data = (text or "").encode()
@@ -71,13 +72,32 @@ def test_all_copies_of_repeated_strings_go(docs, texts):
     for where in places.values():
         for i, s in where if len(where) > 1 else []:
             gone[i][s:s + 200] = b"\1" * 200
-    found = {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs).collect()}
+    found = {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs, suffixes.SubstringParams(shard=shard)).collect()}
     for i, text in texts.items():
         data = (text or "").encode()
         assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(data, gone[i]) if not g)
         assert found[i]["n_spans"] == len(re.findall(b"\1+", bytes(gone[i])))
 
 
+def test_common_short_lines_do_not_fill_a_shard(spark, monkeypatch):
+    """A made-up line of 150 bytes stands in 400 texts, each time between other words but for two pairs."""
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line, rows = word(150), []
+    for i in range(400):
+        pair = i in (100, 200)
+        rows.append((i, word(299) + "xy"[pair] + line + (rows[-1][1][450:] if pair else word(300))))
+    params, sort = suffixes.SubstringParams(shard=20_000, sketch=suffixes.SketchSize(cell_bits=20)), suffixes.repeated_starts
+
+    def bounded(pieces, length):
+        assert sum(map(len, pieces)) <= 2 * 20_000
+        return sort(pieces, length)
+
+    monkeypatch.setattr(suffixes, "repeated_starts", bounded)
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), params).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found if r["n_removed"]} == dict.fromkeys((99, 100, 199, 200), 450)
+
+
 def test_groups_are_components_of_similar_sets(docs, texts):
     sets = {}
     for i, text in texts.items():

@@ -2,7 +2,8 @@
 
 Text that may repeat is cut into pieces such that equal strings always lie in
 pieces of one shard. Each shard sorts its suffixes by induced sorting, and the
-common prefixes of neighbours in that order show what repeats.
+common prefixes of neighbours in that order show what repeats. Groups of pieces
+too large for a shard have their strings counted by hash instead.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BORDER = 0xFF
 
 @dataclass(frozen=True)
 class SubstringParams:
-    """Bytes in a string and in an anchor, bytes in a shard's array, size of the anchor sketch."""
+    """Bytes in a string and in an anchor, bytes that close a shard's array, size of the anchor sketch."""
 
     length: int = 200
     anchor: int = 32
@@ -221,18 +222,54 @@ def cut_pieces(docs: DataFrame, params: SubstringParams) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "anchor long, digest long, doc_id long, start int, piece binary")
 
 
+def _count_strings(counted: DataFrame, params: SubstringParams) -> DataFrame:
+    """``anchor, digest, from, run`` of the strings in some distinct pieces that occur more than once.
+
+    Every string is dealt out by its own hash, so the pieces of one anchor may be any number.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("piece")).to_numpy()
+            data = np.frombuffer(b"".join(batch.column("piece").to_pylist()), dtype=np.uint8)
+            ends = np.cumsum(sizes, dtype=np.int64)
+            starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(data)) >= params.length)
+            piece = np.searchsorted(ends, starts, "right")
+            yield pa.RecordBatch.from_pydict({
+                **{c: batch.column(c).take(pa.array(piece)) for c in ("anchor", "digest", "copies")},
+                "from": (starts - (ends - sizes)[piece]).astype(np.int32),
+                "string": range_hashes(BYTE_VALUES[data], starts, starts + params.length).view(np.int64)})
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [_runs(np.sort(places.values.to_numpy())) for places in batch.column("from")]
+            yield pa.RecordBatch.from_pydict({
+                "anchor": batch.column("anchor"), "digest": batch.column("digest"),
+                "from": pa.array([r[0] for r in runs], pa.list_(pa.int32())), "run": pa.array([r[1] for r in runs], pa.list_(pa.int32()))})
+
+    strings = stored(counted, "crowded").mapInArrow(cut, "anchor long, digest long, copies long, from int, string long")
+    # read back from a table, so that a string in very many pieces can be split in the join
+    again = stored(strings.groupBy("anchor", "string").agg(F.sum("copies").alias("uses")).where("uses > 1").drop("uses"), "strings")
+    return (strings.join(again, ["anchor", "string"], "left_semi").groupBy("anchor", "digest").agg(F.collect_list("from").alias("from"))
+            .mapInArrow(join_runs, "anchor long, digest long, from array<int>, run array<int>"))
+
+
 def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> DataFrame:
     """``doc_id, start, run``: ``run`` strings from byte ``start`` on that all occur elsewhere, too.
 
     Equal pieces are counted first and sorted once, so a passage with many copies
     costs a shard no more than one. Where every piece of an anchor has copies, all
-    their strings repeat and nothing is left to sort.
+    their strings repeat and nothing is left to sort. An anchor inside a short line
+    that many documents hold can have more pieces than a shard takes; their strings
+    are counted by hash.
     """
     pieces = stored(cut_pieces(docs, params), "pieces")
     counted = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
+    longest = 2 * params.length - params.anchor
+    crowded = F.broadcast(stored(pieces.groupBy("anchor").count().where(F.col("count") * longest > params.shard).select("anchor"), "anchors"))
     # the sketch also lets through some anchors that occur once
     alike = Window.partitionBy("anchor")
-    distinct = (counted.repartition("anchor").withColumn("uses", F.sum("copies").over(alike))
+    distinct = (counted.join(crowded, "anchor", "left_anti").repartition("anchor").withColumn("uses", F.sum("copies").over(alike))
                 .withColumn("settled", F.min("copies").over(alike) > 1).where("uses > 1").drop("uses"))
 
     def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
@@ -266,7 +303,8 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
             yield solve(rows)
 
     solved = (distinct.sortWithinPartitions("anchor")
-              .mapInArrow(sort_shards, "anchor long, digest long, from array<int>, run array<int>").where(F.size("from") > 0))
+              .mapInArrow(sort_shards, "anchor long, digest long, from array<int>, run array<int>").where(F.size("from") > 0)
+              .unionByName(_count_strings(counted.join(crowded, "anchor", "left_semi"), params)))
     return (pieces.drop("piece").join(solved, ["anchor", "digest"])
             .select("doc_id", "start", F.explode(F.arrays_zip("from", "run")).alias("part"))
             .select("doc_id", (F.col("start") + F.col("part.from")).alias("start"), F.col("part.run").alias("run")))
