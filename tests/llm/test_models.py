@@ -1,5 +1,6 @@
 """Suffix sorting, byte-pair encoding, severity grading, neighbour search, chat formatting and archives."""
 
+import gzip
 import os
 import random
 
@@ -96,3 +97,25 @@ def test_audit_finds_damaged_records(spark, scratch_dir):
     found = archives.audit_replicas(spark, f"{scratch_dir}/left", f"{scratch_dir}/right").collect()
     assert sorted((r["record_id"], r["state"]) for r in found) == [("<urn:page:200>", "changed"), ("<urn:page:7>", "changed")]
     assert archives.audit_replicas(spark, f"{scratch_dir}/left", f"{scratch_dir}/left").isEmpty()
+
+
+def test_audit_reads_every_gzip_member(spark, scratch_dir):
+    """Made-up records, one gzip member each; the damage to some members is deliberate."""
+    rng = random.Random(4)
+    members = []
+    for i in range(40):
+        body = rng.randbytes(200_000 if i == 30 else 300)
+        body = gzip.compress(body) if i % 2 else body  # pages that hold gzip headers themselves
+        head = f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {len(body)}\r\n\r\n".encode()
+        members.append(gzip.compress(head + body + b"\r\n\r\n", mtime=0))
+    hurt = list(members)
+    for i, place in ((3, 0), (11, 150), (12, -6), (30, 150_000), (39, 200)):  # headers, data and a checksum
+        hurt[i] = bytearray(members[i])
+        hurt[i][place] ^= 0xFF
+    hurt[20] = gzip.compress(gzip.decompress(members[20]).replace(b"WARC/1.1", b"WARC/1.0"), mtime=0)
+    for side, parts in (("left", members), ("right", hurt)):
+        os.makedirs(f"{scratch_dir}/{side}")
+        with open(f"{scratch_dir}/{side}/pages.warc.gz", "wb") as file:
+            file.write(b"".join(parts))
+    found = archives.audit_replicas(spark, f"{scratch_dir}/left", f"{scratch_dir}/right").collect()
+    assert sorted((r["node"], r["record_id"], r["state"]) for r in found) == [(i, f"<urn:page:{i}>", "changed") for i in (3, 11, 12, 20, 30, 39)]

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vigilo.llm.tables import stored
 
 FAN_OUT = 16
+GZIP = b"\x1f\x8b\x08"
+CHUNK = 1 << 16
 # Spark puts a new one into the names of each write.
 WRITE_ID = re.compile(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
@@ -62,17 +64,68 @@ def records(data: bytes) -> Iterator[tuple[int, int, str]]:
         at = stop
 
 
-def unpacked(content: bytes) -> bytes:
-    """The archive inside a gzip file, as far as damage lets it be read; other content as it is."""
-    if not content.startswith(b"\x1f\x8b"):
-        return content
+def _member(content: bytes, at: int) -> tuple[bytes, int | None]:
+    """The data of the gzip member at ``at`` and where it ends, or what can be read and None if it is damaged."""
     reader, parts = zlib.decompressobj(wbits=31), []
     try:
-        for start in range(0, len(content), 1 << 16):
-            parts.append(reader.decompress(content[start:start + (1 << 16)]))
+        while at < len(content) and not reader.eof:
+            parts.append(reader.decompress(content[at:at + CHUNK]))
+            at = min(at + CHUNK, len(content))
     except zlib.error:
-        pass  # what is missing shows as damaged records
-    return b"".join(parts)
+        return b"".join(parts), None
+    return b"".join(parts), at - len(reader.unused_data) if reader.eof else None
+
+
+def _next_member(content: bytes, at: int) -> int:
+    """Where the next gzip member begins that starts with a record; packed pages can hold other gzip headers."""
+    while (at := content.find(GZIP, at)) >= 0:
+        try:
+            if zlib.decompressobj(wbits=31).decompress(content[at:at + CHUNK], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass  # not a header
+        at += 1
+    return len(content)
+
+
+def unpacked(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """The archive inside a gzip file in stretches, each with the damaged member that it was read from, if any.
+
+    Archives usually hold one gzip member per record, so after a damaged member
+    reading goes on at the next. Content that is not gzipped is one stretch.
+    """
+    if not content.startswith(GZIP) and (content.startswith(b"WARC/") or _next_member(content, 0) == len(content)):
+        yield content, b""
+        return
+    whole, at = [], 0
+    while at < len(content):
+        data, end = _member(content, at)
+        if end is None:
+            yield b"".join(whole), b""
+            end = _next_member(content, at + 1)
+            yield data, content[at:end]
+            whole = []
+        else:
+            whole.append(data)
+        at = end
+    yield b"".join(whole), b""
+
+
+def hash_content(content: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """Start, stop, id and digest of each record in an archive file.
+
+    A damaged member counts as one record at least, so that later records keep
+    their numbers; its packed bytes go into the digest of its last record.
+    """
+    base = 0
+    for data, damaged in unpacked(content):
+        found = list(records(data)) or [(0, 0, "")] * bool(damaged)
+        for i, (start, size, name) in enumerate(found, 1):
+            digest = hashlib.sha256(data[start:start + size])
+            if i == len(found):
+                digest.update(damaged)
+            yield base + start, base + start + size, name, digest.hexdigest()
+        base += len(data)
 
 
 def hash_records(spark: SparkSession, path: str) -> DataFrame:
@@ -81,10 +134,9 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = unpacked(content.as_py())
-                rows = [{"file": WRITE_ID.sub("", file.rsplit("/", 1)[-1]), "node": i, "start": start, "stop": start + size, "record_id": name,
-                         "digest": hashlib.sha256(data[start:start + size]).hexdigest()}
-                        for i, (start, size, name) in enumerate(records(data))]
+                rows = [{"file": WRITE_ID.sub("", file.rsplit("/", 1)[-1]), "node": i, "start": start, "stop": stop, "record_id": name,
+                         "digest": digest}
+                        for i, (start, stop, name, digest) in enumerate(hash_content(content.as_py()))]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([
                     ("file", pa.string()), ("node", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
                     ("record_id", pa.string()), ("digest", pa.string())]))
