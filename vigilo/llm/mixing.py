@@ -18,7 +18,7 @@ from vigilo.llm.tables import stored
 from vigilo.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 4_000
 
 
 def weigh_in_turn(sources: DataFrame, weights: Sequence[int]) -> DataFrame:
