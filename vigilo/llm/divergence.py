@@ -25,6 +25,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 1_000_000_000
 HELD_CHUNKS = 600_000
 MATRIX_CELLS = 1_000_000
+MANY = -1  # stands for enough documents
 
 
 class ChunkCounts:
@@ -44,17 +45,20 @@ class ChunkCounts:
                 held[chunk] = (*known, document)
 
     def rows(self, lang: str, size: int = 50_000) -> Iterator[pa.RecordBatch]:
-        chunks, sources = list(self.holders), list(self.per_source)
-        for start in range(0, len(chunks), size):
-            part = chunks[start:start + size]
-            table = np.array([list(map(self.per_source[s].__getitem__, part)) for s in sources], np.int64).T
-            row, column = np.nonzero(table)
-            found = pa.StructArray.from_arrays(
-                [pa.array(sources).take(pa.array(column)), pa.array(table[row, column])], ["source", "occurrences"])
-            ends = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
-            columns = [pa.array([lang] * len(part)), pa.array(part, pa.binary()).cast(pa.string()),
-                       pa.array([self.holders[c] for c in part], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends), found)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "holders", "counts"])
+        place = {chunk: i for i, chunk in enumerate(self.holders)}
+        at = np.concatenate([np.fromiter(map(place.__getitem__, own), np.int64, len(own)) for own in self.per_source.values()])
+        occurrences = np.concatenate([np.fromiter(own.values(), np.int64, len(own)) for own in self.per_source.values()])
+        source = np.repeat(np.arange(len(self.per_source)), list(map(len, self.per_source.values())))
+        by_chunk = np.argsort(at, kind="stable")
+        found = pa.StructArray.from_arrays([pa.array(list(self.per_source)).take(pa.array(source[by_chunk])),
+                                            pa.array(occurrences[by_chunk])], ["source", "occurrences"])
+        ends = pa.array(np.searchsorted(at[by_chunk], np.arange(len(place) + 1)).astype(np.int32))
+        rows = pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(place), pa.string()), pa.array(place, pa.binary()).cast(pa.string()),
+             pa.array(self.holders.values(), pa.list_(pa.int64())), pa.ListArray.from_arrays(ends, found)],
+            ["lang", "chunk", "holders", "counts"])
+        for start in range(0, len(place), size):
+            yield rows.slice(start, size)
 
 
 def count_chunks(docs: DataFrame, enough: int) -> DataFrame:
@@ -87,20 +91,26 @@ def count_terms(docs: DataFrame, min_documents: int) -> DataFrame:
 
     A term that several chunks of one document hold counts as one document.
     """
-    parts = stored(count_chunks(docs, min_documents), "chunks").repartition("chunk")
+    parts = count_chunks(docs, min_documents).repartition("chunk")
+    chunk, in_lang = Window.partitionBy("chunk").orderBy("lang"), Window.partitionBy("chunk", "lang")
+    # the first row of a chunk cuts it into terms, the others take them over
     terms = F.regexp_extract_all(F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    cut = parts.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
+    own = F.when(F.row_number().over(chunk) == 1, terms)
+    cut = parts.withColumn("own", own).withColumn("terms", F.first("own", ignorenulls=True).over(chunk))
     # documents lie in one part each, so their numbers add up; rare chunks name their few documents
-    everywhere = F.sum(F.size("holders")).over(Window.partitionBy("chunk", "lang"))
-    found = parts.withColumn("rare", everywhere < min_documents).join(cut, "chunk")
-    each = found.select("lang", F.explode("terms").alias("term"), "counts").select("lang", "term", F.inline("counts"))
-    counts = each.groupBy("lang", "term", "source").agg(F.sum("occurrences").alias("occurrences"))
-    named = F.when(F.col("rare"), F.col("holders")).otherwise(F.array(F.lit(None).cast("long")))
-    holders = (found.select("lang", F.array_distinct("terms").alias("terms"), F.explode(named).alias("holder"))
-               .select("lang", F.explode("terms").alias("term"), "holder").distinct())
-    common = holders.groupBy("lang", "term").agg(
-        (F.max(F.col("holder").isNull()) | (F.count("holder") >= min_documents)).alias("common"))
-    return counts.join(common.where("common").select("lang", "term"), ["lang", "term"])
+    cut = cut.withColumn("documents", F.sum(F.size("holders")).over(in_lang)).withColumn(
+        "first", F.row_number().over(in_lang.orderBy("lang")) == 1)
+    none, rows = F.lit(None), "array<struct<source: string, holder: long, n: long>>"
+    used = F.transform("counts", lambda c: F.struct(c["source"], none, c["occurrences"])).cast(rows)
+    named = F.transform("holders", lambda holder: F.struct(none, holder, F.lit(0))).cast(rows)
+    many = F.when(F.col("first"), F.array(F.struct(none, F.lit(MANY), F.lit(0)))).otherwise(F.array()).cast(rows)
+    rows = F.concat(used, F.when(F.col("documents") < min_documents, named).otherwise(many))
+    each = cut.select("lang", F.explode("terms").alias("term"), rows.alias("rows")).select("lang", "term", F.inline("rows"))
+    summed = stored(each.groupBy("lang", "term", "source", "holder").agg(F.sum("n").alias("occurrences")), "summed")
+    common = summed.where("source is null").groupBy("lang", "term").agg(
+        ((F.min("holder") == MANY) | (F.count("holder") >= min_documents)).alias("common"))
+    return (summed.where("source is not null").join(common.where("common"), ["lang", "term"])
+            .select("lang", "term", "source", "occurrences"))
 
 
 def share(occurrences: Column, size: Column) -> Column:
