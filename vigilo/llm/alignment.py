@@ -34,8 +34,8 @@ from vigilo.sources.tables import read_table
 
 # a lone space with a word character or ASCII sign on both sides
 BORDER = re.compile(r"(?<=[!-~\w])(?= [!-~\w])")
-BLOCK_CHARS = 3_000_000
-CACHED_CHUNKS, CACHED_CHUNK_CHARS = 200_000, 40
+BLOCK_CHARS = 1_000_000
+CACHED_CHUNKS, CACHED_CHUNK_CHARS = 100_000, 40
 ALIGNED = ("block long, doc_id long, groups string, n_a long, n_b long, n_groups long, n_links long, "
            "links array<int>, times array<long>, pairs array<long>, holders array<int>")
 MEASURED = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
@@ -131,15 +131,17 @@ class Aligner:
     def align(self, texts: list[str | None]) -> Iterator[list[Chunk]]:
         """The aligned chunks of each text; none for empty texts and those that a tokenizer alters."""
         cut = [(BORDER.split(" " + t) if self.cuts else [" " + t]) if t else [] for t in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        new = set(chain.from_iterable(cut)) - self.known.keys()
+        needed = set(chain.from_iterable(cut))
+        if len(self.known) > CACHED_CHUNKS:  # common chunks are in every block
+            self.known = {c: self.known[c] for c in needed & self.known.keys()}
+        new = needed - self.known.keys()
         made = self.align_chunks(list(new)) if new else {}
-        table = self.known | made
-        self.known |= {c: chunk for c, chunk in made.items() if len(c) <= CACHED_CHUNK_CHARS}
+        self.known |= made
         for chunks in cut:
-            found = list(map(table.__getitem__, chunks))
+            found = list(map(self.known.__getitem__, chunks))
             yield [] if None in found else found
+        for long in [c for c in made if len(c) > CACHED_CHUNK_CHARS]:
+            del self.known[long]
 
 
 def _flat(ids: list[list[int]]) -> np.ndarray:
