@@ -65,12 +65,12 @@ PARAM_TYPES = {
 
 @dataclass(frozen=True)
 class FeatureParams:
-    """How feature rows are built for training or scoring."""
+    """How feature rows are built for training or scoring; ``None`` lifts a limit."""
 
     n_lags: int = 2
     max_n: int | None = 720
-    days: int = 30
-    max_age_h: int = 72
+    days: int | None = 30
+    max_age_h: int | None = 72
     hour_of_day: bool = True
     is_am: bool = True
     is_weekday: bool = True
@@ -78,12 +78,30 @@ class FeatureParams:
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Isolation forest parameters; ``None`` fields take the model's own default."""
+    """Isolation forest parameters; ``None`` fields take the model's own default.
+
+    ``max_features`` is the share of the features that each tree may use;
+    ``bootstrap`` draws a tree's rows with repetition.
+    """
 
     n_estimators: int | None = 250
     contamination: float | None = 0.05
     max_samples: int | None = None
     seed: int = 0
+    max_features: float = 1.0
+    bootstrap: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.max_features <= 1:
+            raise ValueError(f"max_features must lie above 0 and be at most 1, not {self.max_features}")
+
+    @staticmethod
+    def of(values: dict) -> "ModelParams":
+        """Build from named values; unknown names are an error."""
+        unknown = sorted(set(values) - {f.name for f in dataclasses.fields(ModelParams)})
+        if unknown:
+            raise ValueError(f"unknown model parameters: {', '.join(unknown)}")
+        return ModelParams(**values)
 
 
 @dataclass(frozen=True)
@@ -167,6 +185,10 @@ def resolve_batch_params(batch_config: DataFrame) -> DataFrame:
     take their default too. ``alert_emails_to`` is carried along unchanged.
     """
     present = set(batch_config.columns)
+    if "model_params" in present:
+        unknown = sorted(set(batch_config.schema["model_params"].dataType.fieldNames()) - set(DEFAULTS["model_params"]))
+        if unknown:
+            raise ValueError(f"unknown model parameters in the batch configuration: {', '.join(unknown)}")
     cols = [F.col("metric_batch_name")]
     for key, typ in PARAM_TYPES.items():
         if key in present:

@@ -13,7 +13,7 @@ reach (``max_n + smooth_n``), so a long series ships only its newest rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,16 +204,67 @@ def alert_history_by_batch(metrics: DataFrame, scores: DataFrame, params: dict[s
     keys = ("metric_batch_name", "metric_name")
     reach = max(p.max_n + p.smooth_n for p in params.values())
     scored = trim_to_newest(scored, reach, keys).join(table, "metric_batch_name")
+    return _judge_by_batch(scored, params, keys, ts_lit(now))
+
+
+def _judge_by_batch(scored: DataFrame, params: dict[str, AlertParams], keys: Sequence[str], now: Column) -> DataFrame:
+    """Smooth, flag, cut and gate scored points that carry the parameters of their batch."""
     w = _w(keys)
     ranked = scored.withColumn("metric_recency_rank", F.rank().over(w.orderBy(F.col("metric_timestamp").desc())))
-    smooth = None
-    for s in sorted({p.smooth_n for p in params.values()}):
-        avg_s = F.avg("prob_anomaly").over(w.orderBy("metric_recency_rank").rangeBetween(0, s))
-        smooth = (F.when(F.col("smooth_n") == F.lit(s), avg_s) if smooth is None
-                  else smooth.when(F.col("smooth_n") == F.lit(s), avg_s))
+    smooth = _by_value("smooth_n", {p.smooth_n for p in params.values()},
+                       lambda n: F.avg("prob_anomaly").over(w.orderBy("metric_recency_rank").rangeBetween(0, n)))
     flagged = ranked.withColumn("prob_anomaly_smooth", smooth)
     flagged = flagged.withColumn("alert_status", flag(F.col("prob_anomaly_smooth"), F.col("threshold"), F.col("debug")))
     flagged = flagged.where(F.col("metric_recency_rank") <= F.col("max_n"))
     out = flagged.select("*", *summary_cols(F.col("last_n"), keys))
-    out = out.withColumn("hours_since_update", hours_between(F.col("metric_newest_ts"), ts_lit(now)))
+    out = out.withColumn("hours_since_update", hours_between(F.col("metric_newest_ts"), now))
     return out.withColumn("fires", gate(F.col("max_age_h"), F.col("min_obs")))
+
+
+def _by_value(name: str, values: set[int], make: Callable[[int], Column]) -> Column:
+    """A column that needs a constant, made once for each value that column ``name`` takes."""
+    out = F.lit(None)
+    for value in sorted(values):
+        out = F.when(F.col(name) == F.lit(value), make(value)).otherwise(out)
+    return out
+
+
+def replay_runs(metrics: DataFrame, scores: DataFrame, params: dict[str, AlertParams], first_run: dt.datetime,
+                last_run: dt.datetime) -> DataFrame:
+    """What hourly alert runs would have found, for every batch of ``params`` and whole hour of the span.
+
+    Each run sees only points and scores up to its hour. One row per run and
+    metric that passes every gate but the threshold: ``newest_ts`` and
+    ``smooth`` of its newest alert row, and ``level``, the highest smoothed
+    score in its newest window. The metric fires at thresholds up to ``level``,
+    which is infinite in debug mode.
+
+    A point is copied only to the runs whose lookback and newest ranks hold it:
+    it leaves them once ``max_n + smooth_n`` newer points have arrived.
+    """
+    table = F.broadcast(alert_params_table(metrics.sparkSession, params).withColumn("reach", F.col("max_n") + F.col("smooth_n")))
+    start = first_run - dt.timedelta(days=max(p.days for p in params.values()))
+    pts = scan_metrics(metrics, None, start, 0, last_run).where(F.col("metric_batch_name").isin(list(params)))
+    keys = ("metric_batch_name", "metric_name")
+    scored = average_duplicate_scores(join_scores(pts, since(scores, start, last_run))).join(table, "metric_batch_name")
+    ts, hour = F.col("metric_timestamp"), F.expr("INTERVAL 1 HOUR")
+    hour_from = lambda t: F.date_trunc("hour", t + hour - F.expr("INTERVAL 1 MICROSECOND"))
+    never = ts_lit(last_run + dt.timedelta(hours=1))
+    newer = _by_value("reach", {p.max_n + p.smooth_n for p in params.values()},
+                      lambda n: F.lead("metric_timestamp", n).over(_w(keys).orderBy("metric_timestamp")))
+    # points of one time share a rank, so all stay as long as the last of them
+    left = scored.withColumn("left", F.coalesce(newer, never)).withColumn("left", F.max("left").over(_w([*keys, "metric_timestamp"])))
+    first = F.greatest(hour_from(ts), ts_lit(first_run))
+    last = F.least(F.date_trunc("hour", ts + F.make_dt_interval(days=F.col("days"))), ts_lit(last_run), hour_from(F.col("left")) - hour)
+    runs = left.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn(
+        "run_ts", F.explode(F.sequence("first", "last", hour))).drop("first", "last", "left")
+    keys = ("run_ts", *keys)
+    newest = F.col("metric_recency_rank") <= F.col("last_n")
+    level = F.when(newest & F.col("debug"), F.lit(float("inf"))).when(
+        newest & ~F.isnan("prob_anomaly_smooth"), F.col("prob_anomaly_smooth"))
+    judged = _judge_by_batch(runs, params, keys, F.col("run_ts")).withColumn("level", F.max(level).over(_w(keys)))
+    fit = F.col("level").isNotNull() & (F.col("hours_since_update") <= F.col("max_age_h")) & (
+        F.col("metric_name_n_observations") >= F.col("min_obs"))
+    best = F.max(F.struct("metric_timestamp", "prob_anomaly_smooth"))
+    return clean_alert_rows(judged.where(fit)).groupBy(*keys).agg(best.alias("best"), F.max("level").alias("level")).select(
+        *keys, F.col("best.metric_timestamp").alias("newest_ts"), F.col("best.prob_anomaly_smooth").alias("smooth"), "level")

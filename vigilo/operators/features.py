@@ -15,6 +15,7 @@ a feature row, even when older data exists.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -208,10 +209,11 @@ def complete_lags(n_lags: int) -> Column:
 
 
 def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_of: dt.datetime,
-                   now: dt.datetime | None = None, until: dt.datetime | None = None,
+                   now: dt.datetime | Column | None = None, until: dt.datetime | None = None,
                    keys: Sequence[str] = METRIC_KEY, keep: Sequence[str] = ()) -> DataFrame:
     """Feature rows of one batch (or all batches when ``batch`` is None).
 
+    ``now`` may be a key column, for points that were dealt to several runs.
     Reads points with ``metric_timestamp >= as_of - p.days`` (no upper bound
     unless ``until``), ignores null names, and keeps rows whose lags
     0..n_lags + 1 exist, ranked ``<= p.max_n`` (ties kept; ``None`` keeps
@@ -229,6 +231,7 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
     same rows.
     """
     now = as_of if now is None else now
+    now = now if isinstance(now, Column) else ts_lit(now)
     carried = tuple(c for c in (*keys, *keep) if c in metrics.columns)
     df = scan_metrics(metrics, batch, as_of, p.days, until, carried).where(F.col("metric_name").isNotNull())
     if p.max_n is None:
@@ -245,22 +248,23 @@ def build_features(metrics: DataFrame, batch: str | None, p: FeatureParams, as_o
         *lags,
     )
     keep_cond = complete_lags(p.n_lags)
-    keep_cond = keep_cond & (hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.lit(p.max_age_h))
+    keep_cond = keep_cond & (hours_between(F.col("metric_last_updated"), now) <= F.lit(p.max_age_h))
     keep_cond = keep_cond & (F.col("metric_recency_rank") <= F.lit(p.max_n))
     return _feature_columns(df.where(keep_cond), p, keys, keep)
 
 
-def _features_of_all_rows(df: DataFrame, p: FeatureParams, now: dt.datetime, keys: Sequence[str],
+def _features_of_all_rows(df: DataFrame, p: FeatureParams, now: Column, keys: Sequence[str],
                           keep: Sequence[str]) -> DataFrame:
     """Feature rows without a newest-N limit: chunked lags and a per-metric freshness table.
 
     The newest time per metric is a partial aggregation (one row per metric),
     joined back on the metric key; no step sorts a whole series in one task.
     """
-    lagged = chunked_lags(df, p.n_lags, keys)
-    newest = df.groupBy(*keys).agg(F.max("metric_timestamp").alias("metric_last_updated"))
-    fresh = newest.where(hours_between(F.col("metric_last_updated"), ts_lit(now)) <= F.lit(p.max_age_h))
-    out = lagged.join(fresh.select(*keys), list(keys), "left_semi").where(complete_lags(p.n_lags))
+    out = chunked_lags(df, p.n_lags, keys).where(complete_lags(p.n_lags))
+    if p.max_age_h is not None:
+        newest = df.groupBy(*keys).agg(F.max("metric_timestamp").alias("metric_last_updated"))
+        fresh = newest.where(hours_between(F.col("metric_last_updated"), now) <= F.lit(p.max_age_h))
+        out = out.join(fresh.select(*keys), list(keys), "left_semi")
     return _feature_columns(out, p, keys, keep)
 
 
@@ -295,6 +299,11 @@ def finite_rows(features: DataFrame, n_lags: int) -> DataFrame:
     return features.where(cond)
 
 
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """Drop vectors with a NaN or infinite feature, whatever the lag count of their batch."""
+    return vectors.where(F.forall("features", is_finite))
+
+
 def latest_n(df: DataFrame, n: int, keys: Sequence[str] = METRIC_KEY) -> DataFrame:
     """Newest ``n`` points per metric with their rank; ties at the cut are all kept."""
     return recency_rank(df, keys).where(F.col("metric_recency_rank") <= F.lit(n))
@@ -339,6 +348,28 @@ def feature_vectors_by_batch(metrics: DataFrame, params: dict[str, FeatureParams
     for k in range(1, top_lag + 1):
         keep = keep & ((F.lit(k) > F.col("n_lags") + F.lit(1)) | F.col(f"x_metric_value_lag{k}").isNotNull())
     df = df.where(keep)
+    return pack_by_batch(df, params)
+
+
+def vectors_of_all_rows(metrics: DataFrame, params: dict[str, FeatureParams]) -> DataFrame:
+    """Feature vectors of every row of several batches, without lookback, row or age limit.
+
+    Each batch's own lag count and calendar switches apply; lags are computed by
+    time chunks, so no task holds a whole series.
+    """
+    spark = metrics.sparkSession
+    rows = [(b, p.n_lags, p.hour_of_day, p.is_am, p.is_weekday) for b, p in params.items()]
+    table = F.broadcast(spark.createDataFrame(rows, "metric_batch_name string, n_lags int, hod boolean, am boolean, wd boolean"))
+    top_lag = max(p.n_lags for p in params.values())
+    df = scan_metrics(metrics, None, dt.datetime.max, None).where(F.col("metric_name").isNotNull())
+    df = chunked_lags(df.join(table, "metric_batch_name"), top_lag, ("metric_batch_name", "metric_name"))
+    missing = [F.col(f"x_metric_value_lag{k}").isNull() & (F.lit(k) <= F.col("n_lags") + F.lit(1)) for k in range(1, top_lag + 2)]
+    return pack_by_batch(df.where(~functools.reduce(Column.__or__, missing)), params)
+
+
+def pack_by_batch(df: DataFrame, params: dict[str, FeatureParams]) -> DataFrame:
+    """Pack lags and calendar values into the vector of each row's batch, with the feature names."""
+    top_lag = max(p.n_lags for p in params.values()) + 1
     ts = F.col("metric_timestamp")
     values = {f"x_metric_value_lag{k}_diff": F.col(f"x_metric_value_lag{k}") - F.col(f"x_metric_value_lag{k + 1}")
               for k in range(top_lag)}

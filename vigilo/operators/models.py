@@ -35,6 +35,8 @@ TASKS_PER_CORE = 4
 FIT_SCHEMA = T.StructType([
     T.StructField("metric_name", T.StringType()),
     T.StructField("metric_batch_name", T.StringType()),
+    T.StructField("trained_at", T.TimestampType()),
+    T.StructField("feature_cols", T.ArrayType(T.StringType())),
     T.StructField("n_train", T.LongType()),
     T.StructField("train_seconds", T.DoubleType()),
     T.StructField("complete", T.BooleanType()),
@@ -115,49 +117,65 @@ def fit_forests(vectors: DataFrame, feature_cols: Sequence[str], params: ModelPa
     all rows of a metric. Both ways give the same models.
     """
     check_model_type(model_type)
-    cols = list(feature_cols)
-    width = len(cols)
-    seed, trees, cap, contamination = params.seed, params.n_estimators, params.max_samples, params.contamination
-    n_trees = int(trees) if trees else FO.DEFAULT_TREES
-    psi_cap = int(cap) if cap else FO.DEFAULT_MAX_SAMPLES
-    keys = ["metric_name"]
-    ordered = _row_order(vectors, keys) if bounded else _row_order_by_hour(vectors, keys)
+    vectors = vectors.withColumn("trained_at", ts_lit(trained_at))
+    if bounded:
+        return fit_by_batch(vectors, {None: (feature_cols, params)}, ["metric_name"], model_type)
+    n_trees = int(params.n_estimators or FO.DEFAULT_TREES)
+    psi_cap = int(params.max_samples or FO.DEFAULT_MAX_SAMPLES)
 
     @F.pandas_udf("boolean")
     def sampled(name: pd.Series, n: pd.Series, pos: pd.Series) -> pd.Series:
         out = np.zeros(len(name), dtype=bool)
         frame = pd.DataFrame({"name": name, "n": n, "pos": pos})
         for (nm, nn), idx in frame.groupby(["name", "n"]).indices.items():
-            chosen = np.unique(FO.sample_indices(seed, nm, int(nn), n_trees, min(psi_cap, int(nn))))
+            chosen = np.unique(FO.sample_indices(params.seed, nm, int(nn), n_trees, min(psi_cap, int(nn)), params.bootstrap))
             out[idx] = np.isin(frame["pos"].values[idx], chosen)
         return pd.Series(out)
 
+    some = _row_order_by_hour(vectors, ["metric_name"]).where(sampled(F.col("metric_name"), F.col("_n"), F.col("_pos")))
+    fitted = _fit_groups(some, {None: (feature_cols, params)}, ["metric_name"])
+    return _as_models(_fill_score_range(fitted, vectors, chunk_rows), model_type)
+
+
+Plans = dict[str | None, tuple[Sequence[str], ModelParams]]
+
+
+def fit_by_batch(vectors: DataFrame, plans: Plans, keys: Sequence[str] = ("metric_batch_name", "metric_name"),
+                 model_type: str = "iforest") -> DataFrame:
+    """One forest per group of ``keys``, with the feature names and parameters of the group's batch.
+
+    All batches, or all training runs, are fitted from one table in one job.
+    ``plans`` is keyed by batch name, or has the single key None for any batch.
+    ``vectors`` also has ``trained_at``, which may be one of the keys. A group
+    is fitted in one task, so a row limit must bound it.
+    """
+    check_model_type(model_type)
+    return _as_models(_fit_groups(_row_order(vectors, keys), plans, keys), model_type)
+
+
+def _fit_groups(rows: DataFrame, plans: Plans, keys: Sequence[str]) -> DataFrame:
+    plans = {batch: (list(cols), params) for batch, (cols, params) in plans.items()}
+
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = pdf["metric_name"].iloc[0]
-        n = int(pdf["_n"].iloc[0])
-        X = _matrix(pdf["features"], width)
+        first = pdf.iloc[0]
+        cols, p = plans[None] if None in plans else plans[first["metric_batch_name"]]
+        n = int(first["_n"])
         start = time.perf_counter()
-        complete = len(pdf) == n
-        forest = FO.fit(X, name, cols, trees, cap, contamination, seed, n_total=n,
-                        positions=pdf["_pos"].to_numpy())
+        forest = FO.fit(_matrix(pdf["features"], len(cols)), first["metric_name"], cols, p.n_estimators, p.max_samples,
+                        p.contamination, p.seed, n_total=n, positions=pdf["_pos"].to_numpy(),
+                        max_features=p.max_features, bootstrap=p.bootstrap)
         secs = time.perf_counter() - start
-        return pd.DataFrame({"metric_name": [name], "metric_batch_name": [pdf["metric_batch_name"].iloc[0]],
-                             "n_train": [n], "train_seconds": [secs], "complete": [complete],
-                             "model": [forest.to_bytes()]})
+        return pd.DataFrame({"metric_name": [first["metric_name"]], "metric_batch_name": [first["metric_batch_name"]],
+                             "trained_at": [first["trained_at"]], "feature_cols": [cols], "n_train": [n],
+                             "train_seconds": [secs], "complete": [len(pdf) == n], "model": [forest.to_bytes()]})
 
-    def fit_rows(df: DataFrame) -> DataFrame:
-        df = df.select("metric_name", "metric_batch_name", "features", "_n", "_pos")
-        return spread(df, "metric_name").groupBy("metric_name").applyInPandas(fit_group, FIT_SCHEMA)
+    rows = rows.select("metric_name", "metric_batch_name", "trained_at", "features", "_n", "_pos")
+    return spread(rows, *keys).groupBy(*keys).applyInPandas(fit_group, FIT_SCHEMA)
 
-    if bounded:
-        fitted = fit_rows(ordered)
-    else:
-        some = ordered.where(sampled(F.col("metric_name"), F.col("_n"), F.col("_pos")))
-        fitted = _fill_score_range(fit_rows(some), vectors, chunk_rows)
-    return fitted.select(
-        "metric_name", "metric_batch_name", F.lit(model_type).alias("model_type"),
-        ts_lit(trained_at).alias("trained_at"), "n_train",
-        F.array(*[F.lit(c) for c in cols]).alias("feature_cols"), "model", "train_seconds")
+
+def _as_models(fitted: DataFrame, model_type: str) -> DataFrame:
+    return fitted.select("metric_name", "metric_batch_name", F.lit(model_type).alias("model_type"), "trained_at",
+                         "n_train", "feature_cols", "model", "train_seconds")
 
 
 def _fill_score_range(partial: DataFrame, train_rows: DataFrame, chunk_rows: int) -> DataFrame:
@@ -185,28 +203,30 @@ def _fill_score_range(partial: DataFrame, train_rows: DataFrame, chunk_rows: int
 
 
 def score_raw(vectors: DataFrame, models: DataFrame, chunk_rows: int = CHUNK_ROWS,
-              expected_cols: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+              expected_cols: Sequence[str] | None = None, carry: Sequence[str] = (),
+              keys: Sequence[str] = ("metric_name",)) -> DataFrame:
     """Raw score and ``prob_anomaly`` of every row of ``vectors`` under its metric's model.
 
-    ``models`` has one row per metric with ``metric_name`` and ``model``.
+    ``models`` has one row per metric (or per value of ``keys``, ``metric_name``
+    among them) with ``model``.
     Metrics without a model give no rows (see ``match_models``). ``carry``
     names extra columns of ``vectors`` passed through to the output.
     """
-    carry = [c for c in carry if c not in RAW_SCHEMA.fieldNames()]
+    carry = [c for c in dict.fromkeys([*keys, *carry]) if c not in RAW_SCHEMA.fieldNames()]
     out_schema = T.StructType(list(RAW_SCHEMA.fields) + [vectors.schema[c] for c in carry])
-    sizes = vectors.groupBy("metric_name").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)).alias("_chunks"))
-    v = vectors.join(sizes, "metric_name")
+    sizes = vectors.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)).alias("_chunks"))
+    v = vectors.join(sizes, list(keys))
     v = v.withColumn("_chunk", F.pmod(F.xxhash64("metric_timestamp", "metric_value", "features"),
                                       F.col("_chunks")).cast("int"))
     chunks = sizes.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks").cast("int") - 1)))
-    m = models.select("metric_name", "model").join(chunks.select("metric_name", "_chunk"), "metric_name")
+    m = models.select(*keys, "model").join(chunks.select(*keys, "_chunk"), list(keys))
     v = v.select("metric_name", "_chunk", "metric_timestamp", "metric_value", "features", *carry)
     expected = list(expected_cols) if expected_cols is not None else None
 
     def score_group(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or model.empty:
-            return pd.DataFrame({k: [] for k in out_schema.fieldNames()})
+            return pd.DataFrame(columns=out_schema.fieldNames(), dtype=object)
         forest = FO.Forest.from_bytes(model["model"].iloc[0])
         name = rows["metric_name"].iloc[0]
         if expected is not None and list(forest.feature_cols) != expected:
@@ -224,14 +244,15 @@ def score_raw(vectors: DataFrame, models: DataFrame, chunk_rows: int = CHUNK_ROW
             out[c] = rows[c].values
         return out
 
-    v = spread(v, "metric_name", "_chunk")
-    m = spread(m, "metric_name", "_chunk")
-    return (v.groupBy("metric_name", "_chunk")
-             .cogroup(m.groupBy("metric_name", "_chunk"))
+    v = spread(v, *keys, "_chunk")
+    m = spread(m, *keys, "_chunk")
+    return (v.groupBy(*keys, "_chunk")
+             .cogroup(m.groupBy(*keys, "_chunk"))
              .applyInPandas(score_group, out_schema))
 
 
-def match_models(vectors: DataFrame, model_names: DataFrame, on_missing: str = "error") -> DataFrame:
+def match_models(vectors: DataFrame, model_names: DataFrame, on_missing: str = "error",
+                 keys: Sequence[str] = ("metric_name",)) -> DataFrame:
     """Keep the feature rows whose metric has a model.
 
     ``model_names`` lists the metrics with a model. For models fitted in the
@@ -243,14 +264,14 @@ def match_models(vectors: DataFrame, model_names: DataFrame, on_missing: str = "
     """
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
-    model_names = model_names.select("metric_name")
+    model_names = model_names.select(*keys)
     if on_missing == "error":
-        missing = vectors.select("metric_name").join(model_names, "metric_name", "left_anti")
-        names = [r[0] for r in missing.distinct().limit(10).collect()]
+        missing = vectors.select(*keys).join(model_names, list(keys), "left_anti")
+        names = [r["metric_name"] for r in missing.distinct().limit(10).collect()]
         if names:
             raise RuntimeError(f"no model for metrics: {names}")
         return vectors
-    return vectors.join(model_names, "metric_name", "left_semi")
+    return vectors.join(model_names, list(keys), "left_semi")
 
 
 def score_forests(vectors: DataFrame, models: DataFrame, on_missing: str = "error",
@@ -274,8 +295,13 @@ def to_scores(raw: DataFrame) -> DataFrame:
 
 
 def latest_models(models: DataFrame, keys: Sequence[str] = ("metric_name",)) -> DataFrame:
-    """The newest model of each metric by ``trained_at``."""
-    w = Window.partitionBy(*keys).orderBy(F.col("trained_at").desc())
+    """The newest model of each metric by ``trained_at``; of equal ones the one written last.
+
+    Tables written before ``written_at`` existed fall back to the model's content,
+    so that every reader picks the same one.
+    """
+    written = [F.col("written_at").desc_nulls_last()] if "written_at" in models.columns else []
+    w = Window.partitionBy(*keys).orderBy(F.col("trained_at").desc(), *written, F.xxhash64("model"))
     return models.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

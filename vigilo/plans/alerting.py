@@ -245,33 +245,10 @@ def alert_backtest(spark: SparkSession, root: str, batch: str = WEB_BATCH, param
                    ) -> DataFrame:
     """Replay the hourly alert run at every whole hour from ``first_run`` to ``last_run``.
 
-    Each run sees only points and scores at or before its hour. Instead of one
-    job per run, every joined point is copied to the runs whose lookback holds
-    it (at most ``days * 24`` runs), and the run hour becomes part of every
-    window key. One row per run and firing metric.
+    Each run sees only points and scores at or before its hour. One row per run
+    and firing metric (see ``operators.alerts.replay_runs``).
     """
     params = params or batch_settings(spark, root, batch).alert
     m, s = _tables(spark, root)
-    p = params
-    span_start = first_run - dt.timedelta(days=p.days)
-    pts = scan_metrics(m, batch, span_start, 0, last_run)
-    sc = since(s, span_start, last_run)
-    scored = A.average_duplicate_scores(A.join_scores(pts, sc))
-    # run hours t with ts <= t <= ts + days, clipped to the replay range
-    lo = F.greatest(F.date_trunc("hour", F.col("metric_timestamp") + F.expr("INTERVAL 1 HOUR") - F.expr("INTERVAL 1 MICROSECOND")),
-                    ts_lit(first_run))
-    hi = F.least(F.date_trunc("hour", F.col("metric_timestamp") + F.expr(f"INTERVAL {p.days} DAYS")), ts_lit(last_run))
-    runs = scored.where(lo <= hi).withColumn(
-        "run_ts", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))))
-    keys = ("run_ts", "metric_name")
-    runs = trim_to_newest(runs, p.max_n + p.smooth_n, keys)
-    sm = A.smooth_scores(runs, p.smooth_n, keys)
-    fl = A.alert_flags(sm, p.threshold, p.debug).where(F.col("metric_recency_rank") <= F.lit(p.max_n))
-    fl = fl.select("*", *A.summary_cols(p.last_n, keys))
-    fl = fl.withColumn("hours_since_update", hours_between(F.col("metric_newest_ts"), F.col("run_ts")))
-    rows = A.clean_alert_rows(fl.where(A.gate(p.max_age_h, p.min_obs)))
-    w = Window.partitionBy(*keys)
-    rows = rows.withColumn("newest_ts", F.max("metric_timestamp").over(w))
-    return (rows.where(F.col("metric_timestamp") == F.col("newest_ts"))
-                .groupBy("run_ts", "metric_name")
-                .agg(F.max("newest_ts").alias("newest_ts"), F.max("prob_anomaly_smooth").alias("smooth")))
+    runs = A.replay_runs(m, s, {batch: params}, first_run, last_run)
+    return runs.where(F.col("level") >= params.threshold).select("run_ts", "metric_name", "newest_ts", "smooth")

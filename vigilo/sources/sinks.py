@@ -73,13 +73,13 @@ def write_scores(scores: DataFrame, path: str) -> None:
 
 
 def write_models(models: DataFrame, path: str) -> None:
-    """Append fitted models; versions are told apart by ``trained_at``.
+    """Append fitted models; versions are told apart by ``trained_at``, repeated runs by ``written_at``.
 
     Metrics not retrained keep their previous rows, and readers pick the
     newest version per metric (``operators.models.latest_models``).
     """
     cols = [f.name for f in schemas.MODELS.fields]
-    models.select(*cols).write.mode("append").parquet(path)
+    models.select(*cols, F.current_timestamp().alias("written_at")).write.mode("append").parquet(path)
 
 
 def write_outbox(messages: DataFrame, path: str) -> None:
