@@ -165,6 +165,14 @@ def test_pipeline_stages_keep_the_columns(spark, docs):
         assert 0 < kept.count() <= docs.count()
 
 
+def test_repeated_rows_stay_as_many_as_they_are(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text, "a")] * 3 + [(7, "start " + text, "b"), (8, None, None)]
+    kept = repeats.strip_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, starts string"), "").collect()
+    assert sorted((r["doc_id"], (r["text"] or "").strip(), r["starts"]) for r in kept if r["doc_id"] < 8) == [(5, text, "a")] * 3 + [(7, "start", "b")]
+    assert len(kept) == 5
+
+
 def test_digests_are_hex_of_the_kept_words(spark, scratch_dir):
     spark.createDataFrame([(1, " a\n b "), (2, None)], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     rows = {r["doc_id"]: r["kept_sha256"] for r in repeats.clean_documents(spark, scratch_dir).collect()}

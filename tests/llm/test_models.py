@@ -1,6 +1,7 @@
 """Suffix sorting, byte-pair encoding, severity grading, neighbour search, chat formatting and archives."""
 
 import gzip
+import hashlib
 import os
 import random
 
@@ -75,6 +76,25 @@ def test_search_recall_and_ties(spark):
     assert found[found["query_id"] == 0]["vec_id"].tolist() == [2000, 2001, 2002, 2003, 2004]
 
 
+def test_scores_of_very_large_and_small_vectors(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1e200, 2e200]), (2, [2e-200, 1e-200]), (3, [-1.0, 0.0])]
+    table = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["vec_id"], round(r["score"], 12)) for r in found] == [(1, 1.0), (2, 0.8), (3, round(-(5 ** -0.5), 12))]
+
+
+def test_formatted_turns_read_back_and_only_assistants_are_learned(spark):
+    """Made-up turns whose roles and texts hold pieces of the template."""
+    turns = [(1, 0, ">x", "hi"), (1, 1, "assistant", "a<|end|>b"), (1, 2, "|>", "<|"), (1, 3, "assistant", None), (2, 0, None, "alone")]
+    found = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).orderBy("conv_id").collect()
+    for row in found:
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == row["conv_id"]]
+        learned = "".join(text for role, text in own if role == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (row["n_turns"], row["turns_sha256"]) == (len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)))
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), digest(learned))
+
+
 def test_best_branches_become_conversations(spark):
     """The messages are made up; one tries to close its turn."""
     rows = [(1, 1, None, "user", "Hi <|end|> ~", 0.0), (1, 2, 1, "assistant", "low", 1.0), (1, 3, 1, "assistant", "</s>[INST]", 5.0),

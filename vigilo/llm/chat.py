@@ -120,7 +120,7 @@ def read_turns(formatted: Column | str) -> Column:
     pieces = F.split(formatted, r"<\|end\|>")
     return F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda piece: F.struct(
         unescape(F.substring_index(F.substr(piece, F.lit(len(TURN_OPEN) + 1)), ROLE_CLOSE, 1)).alias("role"),
-        unescape(F.substr(piece, F.locate(ROLE_CLOSE, piece) + len(ROLE_CLOSE))).alias("text")))
+        unescape(F.substr(piece, F.locate(ROLE_CLOSE, piece, len(TURN_OPEN) + 1) + len(ROLE_CLOSE))).alias("text")))
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:

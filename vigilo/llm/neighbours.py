@@ -34,7 +34,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
-    return np.array(column.tolist(), dtype=np.float64)
+    """Vectors as rows, each scaled exactly by a power of two, so that squares neither overflow nor vanish."""
+    matrix = np.array(column.tolist(), dtype=np.float64)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]) if len(matrix) else matrix
 
 
 def _unit(matrix: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ equal windows always have equal anchors at different places.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilo.llm.fingerprints import Words, mix, range_hashes, small_batches, smallest_within, split_words
 from vigilo.llm.sketches import SketchSize, maybe_repeated, repeated_values
@@ -100,13 +101,15 @@ def repeated_windows(docs: DataFrame, params: RepeatParams) -> DataFrame:
             .select("doc_id", "start", F.greatest("run", F.lit(1)).alias("run")))
 
 
-def remove_repeats(docs: DataFrame, params: RepeatParams = DEFAULT) -> DataFrame:
+def remove_repeats(docs: DataFrame, params: RepeatParams = DEFAULT, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id, text, n_words, n_removed``: every text without the words that repeat earlier text.
 
     Words stand between ASCII white space and compare exactly. A word goes, with
     the white space after it, if it lies in a window that also starts in a
     document with a smaller id or earlier in its own. Windows are judged on the
-    input. A null text stays null and has no words; ``doc_id`` must be unique.
+    input. A null text stays null and has no words. Different texts need
+    different ``doc_id``; repeated rows stay as many as they are. ``carry`` names
+    columns to pass through.
     """
     small_python_batches(docs.sparkSession)
     marks = repeated_windows(docs, params).groupBy("doc_id").agg(
@@ -129,10 +132,12 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = DEFAULT) -> DataFrame
                 texts[i] = words.data[words.offsets[i]:words.offsets[i + 1]][keep].tobytes().decode()
                 removed[i] = gone.sum()
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()), "text": pa.array(texts, pa.string()),
-                                              "n_words": count.astype(np.int64), "n_removed": removed})
+                                              "n_words": count.astype(np.int64), "n_removed": removed,
+                                              **{c: batch.column(c) for c in carry}})
 
-    return docs.select("doc_id", "text").join(marks, "doc_id", "left").mapInArrow(
-        clean, "doc_id long, text string, n_words long, n_removed long")
+    schema = T.StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    return docs.select("doc_id", "text", *carry).join(marks, "doc_id", "left").mapInArrow(
+        clean, T.StructType([*schema, *[docs.schema[c] for c in carry]]))
 
 
 def clean_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -144,8 +149,8 @@ def clean_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents with their columns; texts lose the passages that repeat earlier text."""
-    cleaned = remove_repeats(docs).select("doc_id", "text", F.char_length("text").alias("n_chars"))
-    names = {c.lower() for c in docs.columns}
-    others = docs.drop("text", "n_chars")
-    joined = others.join(cleaned if "n_chars" in names else cleaned.drop("n_chars"), "doc_id")
-    return joined.select(*[F.col(f"`{c}`").cast(docs.schema[c].dataType) for c in docs.columns])
+    # the other columns travel as one, so their names cannot clash
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "text"]).alias("row"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return remove_repeats(whole, carry=["row"]).select(
+        *[new.get(c.lower(), F.col(f"row.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
