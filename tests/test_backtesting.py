@@ -157,8 +157,8 @@ def test_drift_report_keeps_its_laws_and_equals_direct_distances(spark):
         assert r["n_new"] > 0 and r["n_train"] > 0 and 0 <= r["distance"] <= 1
         assert abs(r["mean_train"] - r["mean_new"]) <= r["distance"] + 1e-9
         assert abs(r["alert_share_train"] - r["alert_share_new"]) <= r["distance"] + 1e-9
-    one = next(r for r in found if r["metric_batch_name"] == "infra_5m")
-    p = next(p for p in batches.configured_with_metrics(spark, root) if p.name == "infra_5m")
+    one = next(r for r in found if r["metric_batch_name"] == "gateway_rt")
+    p = next(p for p in batches.configured_with_metrics(spark, root) if p.name == "gateway_rt")
     metrics = read_table(spark, root, "metrics").where(F.col("metric_name") == one["metric_name"])
     past = metrics.where(F.col("metric_timestamp") < F.lit(split))
     own = backtesting.dataclasses.replace(p.train, max_n=None, days=None, max_age_h=None)
