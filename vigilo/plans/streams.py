@@ -34,11 +34,12 @@ def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str |
     return out or os.path.join(base, "sink"), checkpoint or os.path.join(base, "checkpoint")
 
 
-def stream_ingest_metrics(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None
-                          ) -> DataFrame:
-    """Hourly count points per event name from the event stream, closed windows only."""
+def stream_ingest_metrics(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None,
+                          every: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
+    """Hourly count points per event name from the stored events, streamed in order of arrival; closed windows only."""
     out, checkpoint = _folders(spark, "stream-ingest", out, checkpoint)
-    S.stream_ingest(spark, table_path(root, "app_events"), out, checkpoint)
+    events = read_table(spark, root, "app_events").select("event_id", "event_ts", "received_at", "event_name")
+    S.replay_ingest(spark, events, os.path.join(S.work_folder(spark, "landing"), "events"), out, checkpoint, every)
     return spark.read.parquet(out).select("metric_timestamp", "metric_batch_name", "metric_name", "metric_value")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilo.config import AlertParams, FeatureParams
+from vigilo.functions.columns import ts_lit
 from vigilo.operators import alerts as A
 from vigilo.operators import features as FT
 from vigilo.operators import models as MD
@@ -79,6 +80,24 @@ def stream_ingest(spark: SparkSession, events_path: str, out: str, checkpoint: s
     return q
 
 
+def replay_ingest(spark: SparkSession, events: DataFrame, landing: str, out: str, checkpoint: str, every: dt.timedelta,
+                  delay: str = "5 minutes") -> None:
+    """Stream stored events in the order in which they were received, as if they arrived now.
+
+    The events received in each span of ``every`` land together in the folder
+    ``landing``, and the stream takes them up before the next ones land. So the
+    watermark moves on as it does in production, and state stays bounded by it.
+    Events that land again after a restart lie behind the watermark and add nothing.
+    """
+    received = F.col("received_at")
+    at, last = events.agg(F.min(received), F.max(received)).first()
+    while at is not None and at <= last:
+        span = events.where((received >= ts_lit(at)) & (received < ts_lit(at + every)))
+        span.write.mode("append").parquet(landing)
+        stream_ingest(spark, landing, out, checkpoint, delay)
+        at += every
+
+
 def score_new_points(new_points: DataFrame, history: DataFrame, models: DataFrame, batch: str | None,
                      params: FeatureParams, as_of: dt.datetime, on_missing: str = "skip",
                      model_names: DataFrame | None = None) -> DataFrame:
