@@ -164,7 +164,10 @@ def compare_sources(docs: DataFrame, min_documents: int = 3, top_terms: int = 20
     sources without terms are compared like any other. Other columns are
     ignored; no rows give no rows.
     """
-    counts = stored(count_terms(docs, min_documents), "terms")
+    counted = count_terms(docs, min_documents)
+    # the shuffled chunks are summed and stored by now; Spark deletes their files once the JVM drops the plan
+    docs.sparkSession._jvm.System.gc()
+    counts = stored(counted, "terms")
     vocabulary = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("occurrences").alias("in_lang"))
     used = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("in_source"))
     present = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
