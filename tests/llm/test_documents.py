@@ -61,8 +61,8 @@ def test_repeated_passages_go_but_the_first(docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], (r["text"] or "").encode().split()) for r in found} == expected
 
 
-@pytest.mark.parametrize("shard", [suffixes.DEFAULT.shard, 2_000, 1])  # with 1, all strings are counted by hash
-def test_all_copies_of_repeated_strings_go(docs, texts, shard):
+@pytest.mark.parametrize("params", [suffixes.DEFAULT, suffixes.SubstringParams(widths=(169,), shard=1), suffixes.SubstringParams(widths=(50, 9, 1))])
+def test_all_copies_of_repeated_strings_go(docs, texts, params):
     places = {}
     for i, text in texts.items():
         data = (text or "").encode()
@@ -72,7 +72,7 @@ def test_all_copies_of_repeated_strings_go(docs, texts, shard):
     for where in places.values():
         for i, s in where if len(where) > 1 else []:
             gone[i][s:s + 200] = b"\1" * 200
-    found = {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs, suffixes.SubstringParams(shard=shard)).collect()}
+    found = {r["doc_id"]: r for r in suffixes.remove_repeated_strings(docs, params).collect()}
     for i, text in texts.items():
         data = (text or "").encode()
         assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(data, gone[i]) if not g)

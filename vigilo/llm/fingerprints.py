@@ -85,8 +85,8 @@ class Words:
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts and the offsets between them; null texts are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """Bytes of all texts, strings or binary, and the offsets between them; null texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"") if pa.types.is_binary(texts.type) else texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     return (data[offsets[0]:offsets[-1]], offsets - offsets[0]) if len(texts) else (data[:0], np.zeros(1, np.int64))

@@ -2,8 +2,7 @@
 
 Text that may repeat is cut into pieces such that equal strings always lie in
 pieces of one shard. Each shard sorts its suffixes by induced sorting, and the
-common prefixes of neighbours in that order show what repeats. Groups of pieces
-too large for a shard have their strings counted by hash instead.
+common prefixes of neighbours in that order show what repeats.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +28,14 @@ BORDER = 0xFF
 
 @dataclass(frozen=True)
 class SubstringParams:
-    """Bytes in a string and in an anchor, bytes that close a shard's array, size of the anchor sketch."""
+    """Bytes in a string and in the group that marks its place, bytes that close a shard's array, size of the anchor sketch.
+
+    ``widths`` are the numbers of neighbouring strings in a piece, from the first cut to the last.
+    """
 
     length: int = 200
     anchor: int = 32
+    widths: tuple[int, ...] = (85, 15)
     shard: int = 2_000_000
     sketch: SketchSize = SketchSize()
 
@@ -169,16 +172,38 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(repeats[s:s + max(0, size - length + 1)]) for s, size in zip(starts, sizes)]
 
 
-def _anchored(texts: pa.Array, params: SubstringParams) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, offsets, string starts, the anchor's place in each string, and anchor hashes by place."""
-    data, offsets = buffers(texts)
+@dataclass
+class Cuts:
+    """Strings of some texts, cut into runs of neighbours: first and last byte, text, and the hash that equal strings share."""
+
+    begin: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    anchor: np.ndarray
+
+
+def cut_strings(data: np.ndarray, offsets: np.ndarray, width: int, params: SubstringParams) -> Cuts:
+    """Runs of up to ``width`` neighbouring strings around one place, each run with the bytes common to such strings.
+
+    A string's place is the byte group inside it with the smallest hash, so equal
+    strings have it at the same distance from their start. Distances are cut into
+    ranges of ``width``: strings of one range share all but ``width - 1`` of their
+    bytes, and the hash of those is their anchor. A shorter line that many texts
+    hold in other surroundings therefore brings no strings together.
+    """
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     starts = np.flatnonzero(left >= params.length)
     if not len(starts):
-        return data, offsets, starts, starts, np.zeros(0, np.uint64)
-    places = np.arange(len(data) - params.anchor + 1)
-    groups = range_hashes(BYTE_VALUES[data], places, places + params.anchor)
-    return data, offsets, starts, smallest_within(groups, params.length - params.anchor + 1)[starts], groups
+        return Cuts(starts, starts, starts, np.zeros(0, np.uint64))
+    values, groups, reach = BYTE_VALUES[data], np.arange(len(data) - params.anchor + 1), params.length - params.anchor + 1
+    places = smallest_within(range_hashes(values, groups, groups + params.anchor), reach)[starts]
+    text, part = np.searchsorted(offsets, starts, "right") - 1, (places - starts) // width
+    first = np.flatnonzero(np.any([np.diff(x, prepend=-1) != 0 for x in (places, text, part)], axis=0))
+    last = np.append(first[1:], len(starts)) - 1
+    nearest = part[first] * width
+    furthest = np.minimum(nearest + width, reach) - 1
+    anchor = range_hashes(values, places[first] - nearest, places[first] - furthest + params.length)
+    return Cuts(starts[first], starts[last] + params.length, text[first], anchor)
 
 
 def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,90 +212,31 @@ def _runs(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[first], np.diff(np.append(first, len(places)))
 
 
-def cut_pieces(docs: DataFrame, params: SubstringParams) -> DataFrame:
-    """``anchor, digest, doc_id, start, piece``: all strings of a document that share an anchor, as one piece.
+def cut_pieces(texts: DataFrame, width: int, params: SubstringParams, sketch: Broadcast | None = None) -> DataFrame:
+    """``anchor, digest, id, start, copies, piece``: neighbouring strings of a text that share an anchor, as one piece.
 
-    A string's anchor is the byte group inside it with the smallest hash. Equal
-    strings have equal anchors; only anchors that may occur twice are kept.
+    With a sketch of all anchors, only those that may occur twice are kept.
     """
 
-    def anchors(texts: pa.Array) -> np.ndarray:
-        _, _, starts, places, groups = _anchored(texts, params)
-        return groups[np.unique(places)] if len(starts) else groups
-
-    sketch = repeated_values(docs, anchors, params.sketch)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            data, offsets, starts, places, groups = _anchored(batch.column("text"), params)
-            if not len(starts):
-                continue
-            text = np.searchsorted(offsets, starts, "right") - 1
-            first = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
-            last = np.append(first[1:], len(starts)) - 1
-            often = maybe_repeated(groups[places[first]], sketch.value, params.sketch)
-            first, last = first[often], last[often]
-            begin, end = starts[first], starts[last] + params.length
-            ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
-            whole = data.tobytes()
+            data, offsets = buffers(batch.column("text"))
+            cuts = cut_strings(data, offsets, width, params)
+            often = np.ones(len(cuts.anchor), bool) if sketch is None else maybe_repeated(cuts.anchor, sketch.value, params.sketch)
+            begin, end, text = cuts.begin[often], cuts.end[often], cuts.text[often]
+            whole, row = data.tobytes(), pa.array(text)
             yield pa.RecordBatch.from_pydict({
-                "anchor": groups[places[first]].view(np.int64),
-                "digest": range_hashes(BYTE_VALUES[data], begin, end, 5).view(np.int64),
-                "doc_id": ids[text[first]], "start": (begin - offsets[text[first]]).astype(np.int32),
+                "anchor": cuts.anchor[often].view(np.int64), "digest": range_hashes(BYTE_VALUES[data], begin, end, 5).view(np.int64),
+                "id": batch.column("id").take(row), "start": (begin - offsets[text]).astype(np.int32),
+                "copies": batch.column("copies").take(row),
                 "piece": pa.array([whole[b:e] for b, e in zip(begin.tolist(), end.tolist())], pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(cut, "anchor long, digest long, doc_id long, start int, piece binary")
-
-
-def _count_strings(counted: DataFrame, params: SubstringParams) -> DataFrame:
-    """``anchor, digest, from, run`` of the strings in some distinct pieces that occur more than once.
-
-    Every string is dealt out by its own hash, so the pieces of one anchor may be any number.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch.column("piece")).to_numpy()
-            data = np.frombuffer(b"".join(batch.column("piece").to_pylist()), dtype=np.uint8)
-            ends = np.cumsum(sizes, dtype=np.int64)
-            starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(data)) >= params.length)
-            piece = np.searchsorted(ends, starts, "right")
-            yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c).take(pa.array(piece)) for c in ("anchor", "digest", "copies")},
-                "from": (starts - (ends - sizes)[piece]).astype(np.int32),
-                "string": range_hashes(BYTE_VALUES[data], starts, starts + params.length).view(np.int64)})
-
-    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [_runs(np.sort(places.values.to_numpy())) for places in batch.column("from")]
-            yield pa.RecordBatch.from_pydict({
-                "anchor": batch.column("anchor"), "digest": batch.column("digest"),
-                "from": pa.array([r[0] for r in runs], pa.list_(pa.int32())), "run": pa.array([r[1] for r in runs], pa.list_(pa.int32()))})
-
-    strings = stored(counted, "crowded").mapInArrow(cut, "anchor long, digest long, copies long, from int, string long")
-    # read back from a table, so that a string in very many pieces can be split in the join
-    again = stored(strings.groupBy("anchor", "string").agg(F.sum("copies").alias("uses")).where("uses > 1").drop("uses"), "strings")
-    return (strings.join(again, ["anchor", "string"], "left_semi").groupBy("anchor", "digest").agg(F.collect_list("from").alias("from"))
-            .mapInArrow(join_runs, "anchor long, digest long, from array<int>, run array<int>"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(cut, f"anchor long, digest long, id {kind}, start int, copies long, piece binary")
 
 
-def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> DataFrame:
-    """``doc_id, start, run``: ``run`` strings from byte ``start`` on that all occur elsewhere, too.
-
-    Equal pieces are counted first and sorted once, so a passage with many copies
-    costs a shard no more than one. Where every piece of an anchor has copies, all
-    their strings repeat and nothing is left to sort. An anchor inside a short line
-    that many documents hold can have more pieces than a shard takes; their strings
-    are counted by hash.
-    """
-    pieces = stored(cut_pieces(docs, params), "pieces")
-    counted = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
-    longest = 2 * params.length - params.anchor
-    crowded = F.broadcast(stored(pieces.groupBy("anchor").count().where(F.col("count") * longest > params.shard).select("anchor"), "anchors"))
-    # the sketch also lets through some anchors that occur once
-    alike = Window.partitionBy("anchor")
-    distinct = (counted.join(crowded, "anchor", "left_anti").repartition("anchor").withColumn("uses", F.sum("copies").over(alike))
-                .withColumn("settled", F.min("copies").over(alike) > 1).where("uses > 1").drop("uses"))
+def _sort_shards(distinct: DataFrame, params: SubstringParams) -> DataFrame:
+    """``anchor, digest, from, run`` of the strings in distinct pieces that occur more than once, by suffix arrays."""
 
     def solve(rows: list[tuple[int, int, bytes, int]]) -> pa.RecordBatch:
         found = repeated_starts([r[2] for r in rows], params.length)
@@ -280,19 +246,9 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
             "anchor": pa.array([r[0] for r in rows], pa.int64()), "digest": pa.array([r[1] for r in rows], pa.int64()),
             "from": pa.array([r[0] for r in runs], pa.list_(pa.int32())), "run": pa.array([r[1] for r in runs], pa.list_(pa.int32()))})
 
-    def whole_pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
-        strings = pc.binary_length(batch.column("piece")).to_numpy() - params.length + 1
-        each = np.arange(batch.num_rows + 1, dtype=np.int32)
-        return pa.RecordBatch.from_pydict({
-            "anchor": batch.column("anchor"), "digest": batch.column("digest"),
-            "from": pa.ListArray.from_arrays(each, np.zeros(batch.num_rows, dtype=np.int32)),
-            "run": pa.ListArray.from_arrays(each, strings.astype(np.int32))})
-
-    def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            yield whole_pieces(batch.filter(batch.column("settled")))
-            batch = batch.filter(pc.invert(batch.column("settled")))
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "piece", "copies"))):
                 if size >= params.shard and row[0] != rows[-1][0]:
                     yield solve(rows)
@@ -302,12 +258,44 @@ def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> Data
         if rows:
             yield solve(rows)
 
-    solved = (distinct.sortWithinPartitions("anchor")
-              .mapInArrow(sort_shards, "anchor long, digest long, from array<int>, run array<int>").where(F.size("from") > 0)
-              .unionByName(_count_strings(counted.join(crowded, "anchor", "left_semi"), params)))
-    return (pieces.drop("piece").join(solved, ["anchor", "digest"])
-            .select("doc_id", "start", F.explode(F.arrays_zip("from", "run")).alias("part"))
-            .select("doc_id", (F.col("start") + F.col("part.from")).alias("start"), F.col("part.run").alias("run")))
+    return (distinct.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(run, "anchor long, digest long, from array<int>, run array<int>").where(F.size("from") > 0))
+
+
+def _find_repeats(texts: DataFrame, widths: tuple[int, ...], params: SubstringParams, sketch: Broadcast | None = None) -> DataFrame:
+    """``id, start, run`` of the strings in ``id, text, copies`` that occur more than once.
+
+    Equal pieces are counted first and looked at once. Where every piece of an
+    anchor has copies, all their strings repeat. The other distinct pieces are cut
+    again by the next width, and what the last width leaves goes to suffix arrays.
+    """
+    pieces = stored(cut_pieces(texts, widths[0], params, sketch), "pieces")
+    counted = pieces.groupBy("anchor", "digest").agg(F.first("piece").alias("piece"), F.sum("copies").alias("copies"))
+    alike = Window.partitionBy("anchor")
+    distinct = stored(counted.withColumn("uses", F.sum("copies").over(alike)).withColumn("settled", F.min("copies").over(alike) > 1)
+                      .where("uses > 1").drop("uses"), "distinct")
+    settled = distinct.where("settled").select("anchor", "digest", F.array(F.lit(0)).alias("from"),
+                                               F.array(F.length("piece") - (params.length - 1)).alias("run"))
+    rest = distinct.where("not settled")
+    if len(widths) > 1:
+        again = _find_repeats(rest.select(F.struct("anchor", "digest").alias("id"), F.col("piece").alias("text"), "copies"), widths[1:], params)
+        found = again.groupBy("id.anchor", "id.digest").agg(F.collect_list("start").alias("from"), F.collect_list("run").alias("run"))
+    else:
+        found = _sort_shards(rest, params)
+    return (pieces.select("anchor", "digest", "id", "start").join(settled.unionByName(found), ["anchor", "digest"])
+            .select("id", "start", F.explode(F.arrays_zip("from", "run")).alias("part"))
+            .select("id", (F.col("start") + F.col("part.from")).alias("start"), F.col("part.run").alias("run")))
+
+
+def repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> DataFrame:
+    """``doc_id, start, run``: ``run`` strings from byte ``start`` on that all occur elsewhere, too."""
+
+    def anchors(texts: pa.Array) -> np.ndarray:
+        return cut_strings(*buffers(texts), params.widths[0], params).anchor
+
+    sketch = repeated_values(docs, anchors, params.sketch)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.lit(1).cast("long").alias("copies"))
+    return _find_repeats(texts, params.widths, params, sketch).withColumnRenamed("id", "doc_id")
 
 
 def remove_repeated_strings(docs: DataFrame, params: SubstringParams = DEFAULT) -> DataFrame:
