@@ -115,6 +115,31 @@ def signup_churn_ratio(events: DataFrame, batch: str = "app_daily") -> DataFrame
     return conform_batch(ratio_metric(num, den, "signup_churn_ratio_last24h"), batch)
 
 
+def hourly_points(events: DataFrame, *by: str) -> DataFrame:
+    """Hourly app metrics of events that are listed once each, apart for each value of the ``by`` columns.
+
+    ``complete_at`` is when the last event behind a point was received.
+    """
+    is_purchase = F.col("event_name") == "purchase"
+    amount = F.when(is_purchase, F.col("amount"))
+    counts = events.groupBy(*by, hour_end(F.col("event_ts")).alias("metric_timestamp"), "event_name").agg(
+        F.count("event_id").cast("double").alias("n"), exact_sum(amount_decimal(amount), parse_amount(amount)).alias("total"),
+        F.max("received_at").alias("received"))
+    hour = Window.partitionBy(*by, "metric_timestamp")  # one row per event name
+    pageview = lambda c: F.max(F.when(F.col("event_name") == "pageview", F.col(c))).over(hour)
+    counts = counts.withColumn("pageviews", pageview("n")).withColumn("pageviews_received", pageview("received"))
+
+    def point(name: Column, value: Column, received: Column) -> Column:
+        return F.struct(name.alias("metric_name"), value.alias("metric_value"), received.alias("complete_at"))
+
+    count = point(F.concat("event_name", F.lit("_count_last1h")), F.col("n"), F.col("received"))
+    total = point(F.lit("purchase_amount_last1h"), F.col("total"), F.col("received"))
+    ratio = point(F.lit("purchase_per_pageview_last1h"), F.try_divide("n", "pageviews"), F.greatest("received", "pageviews_received"))
+    points = (F.when(is_purchase & F.col("pageviews").isNotNull(), F.array(count, total, ratio))
+              .when(is_purchase, F.array(count, total)).otherwise(F.array(count)))
+    return counts.select(*by, "metric_timestamp", F.inline(points))
+
+
 def hourly_batch(events: DataFrame, batch: str = "app_hourly") -> DataFrame:
     """Hourly app metrics, each run hour t covering events with ``event_ts`` in [t - 1 h, t).
 
@@ -122,23 +147,44 @@ def hourly_batch(events: DataFrame, batch: str = "app_hourly") -> DataFrame:
     sum of distinct purchase amounts; ``purchase_per_pageview_last1h``:
     purchases over pageviews of the same hour, where both exist.
     """
-    ev = deduplicate_events(events.select("event_id", *DELIVERY_ORDER))
-    is_purchase = F.col("event_name") == "purchase"
-    amount = F.when(is_purchase, F.col("amount"))
-    counts = ev.groupBy(hour_end(F.col("event_ts")).alias("metric_timestamp"), "event_name").agg(
-        F.count("event_id").cast("double").alias("n"), exact_sum(amount_decimal(amount), parse_amount(amount)).alias("total"))
-    hour = Window.partitionBy("metric_timestamp")  # one row per event name
-    counts = counts.withColumn("pageviews", F.max(F.when(F.col("event_name") == "pageview", F.col("n"))).over(hour))
+    return conform_batch(hourly_points(deduplicate_events(events.select("event_id", *DELIVERY_ORDER))), batch)
 
-    def point(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("metric_name"), value.alias("metric_value"))
 
-    count = point(F.concat("event_name", F.lit("_count_last1h")), F.col("n"))
-    total = point(F.lit("purchase_amount_last1h"), F.col("total"))
-    ratio = point(F.lit("purchase_per_pageview_last1h"), F.try_divide("n", "pageviews"))
-    points = (F.when(is_purchase & F.col("pageviews").isNotNull(), F.array(count, total, ratio))
-              .when(is_purchase, F.array(count, total)).otherwise(F.array(count)))
-    return conform_batch(counts.select("metric_timestamp", F.inline(points)), batch)
+def late_corrections(events: DataFrame, batch: str = "app_hourly", delay_seconds: int = 300) -> DataFrame:
+    """Hourly points that came out wrong because events arrived after the run that stored them.
+
+    The run for hour t starts ``delay_seconds`` past t. An event counts from its
+    first delivery on, so whether a run saw it depends on that delivery alone.
+    Both versions of a point come from one pass over the events.
+    """
+    first = deduplicate_events(events.select("event_id", *DELIVERY_ORDER))
+    in_time = F.col("received_at") <= hour_end(F.col("event_ts")) + F.make_dt_interval(secs=F.lit(delay_seconds))
+    seen = F.when(in_time, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    points = hourly_points(first.withColumn("at_run", F.explode(seen)), "at_run")
+    value = lambda at_run: F.max(F.when(F.col("at_run") == at_run, conform_value(F.col("metric_value"))))
+    both = points.groupBy("metric_timestamp", F.lit(batch).alias("metric_batch_name"), "metric_name").agg(
+        value(True).alias("stored_value"), value(False).alias("correct_value"), F.max("complete_at").alias("complete_at"))
+    return both.where(~F.col("stored_value").eqNullSafe(F.col("correct_value")))
+
+
+def table_health(rows: DataFrame, batch: str = "table_health") -> DataFrame:
+    """Per whole hour and source: minutes since its newest row arrived, and rows held, repeats included.
+
+    A source has points from its first row on, also for hours in which nothing
+    came. Rows are counted per hour first, so the running totals are over hours.
+    """
+    start = F.date_trunc("hour", "received_at")
+    hour = F.when(start == F.col("received_at"), start).otherwise(start + F.expr("INTERVAL 1 HOUR"))
+    came = rows.groupBy("source", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("newest"))
+    runs = came.groupBy("source").agg(F.min("hour").alias("from")).select(
+        "source", F.explode(F.sequence("from", came.agg(F.max("hour")).scalar(), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    so_far = Window.partitionBy("source").orderBy("hour")
+    held = runs.join(came, ["source", "hour"], "left").select(
+        "source", F.col("hour").alias("metric_timestamp"), F.sum("n").over(so_far).alias("held"), F.max("newest").over(so_far).alias("newest"))
+    minutes = (F.unix_micros("metric_timestamp") - F.unix_micros("newest")) / 60_000_000
+    point = lambda name, v: F.struct(F.concat("source", F.lit(name)).alias("metric_name"), v.cast("double").alias("metric_value"))
+    return conform_batch(held.select("metric_timestamp", F.inline(F.array(
+        point("_minutes_since_update", minutes), point("_row_count", F.col("held"))))), batch)
 
 
 def daily_batch(events: DataFrame, batch: str = "app_daily") -> DataFrame:

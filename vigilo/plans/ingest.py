@@ -7,11 +7,10 @@ path) it also stores them, appending by default, partitioned by day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigilo.operators import ingest as IG
 from vigilo.plans.defaults import APP_DAILY, APP_HOURLY
-from vigilo.sources.sinks import write_metrics
+from vigilo.sources.sinks import replace_points, store_once, write_metrics
 from vigilo.sources.tables import read_table
 
 
@@ -62,7 +61,19 @@ def ingest_daily_batch(spark: SparkSession, root: str, batch: str = APP_DAILY, o
     return rows
 
 
-def hourly_count_series(spark: SparkSession, root: str, batch: str = APP_HOURLY) -> DataFrame:
-    """The ``<event_name>_count_last1h`` series of the hourly batch."""
-    rows = IG.hourly_batch(_events(spark, root), batch)
-    return rows.where(F.col("metric_name").endswith("_count_last1h"))
+def correct_late_points(spark: SparkSession, root: str, batch: str = APP_HOURLY, out: str | None = None) -> DataFrame:
+    """Hourly points whose run missed late events, as stored and as they should be; corrected in ``out`` when given."""
+    rows = IG.late_corrections(_events(spark, root), batch)
+    if out is not None:
+        rows = store_once(rows, "corrections")
+        replace_points(rows.withColumnRenamed("correct_value", "metric_value"), out)
+    return rows
+
+
+def ingest_table_health(spark: SparkSession, root: str, batch: str = "table_health", out: str | None = None) -> DataFrame:
+    """Age and row count of each event source at every whole hour; stored to ``out`` when given."""
+    rows = IG.table_health(_events(spark, root), batch)
+    if out is not None:
+        rows = store_once(rows, "health")
+        write_metrics(rows, out)
+    return rows

@@ -46,11 +46,13 @@ def latest_points(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 
 def hourly_metric_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Count, least, mean and greatest finite value of every metric and hour, stamped with the hour's end.
+    """Count, least, mean and greatest finite value of every metric and hour, stamped with the hour's end."""
+    return roll_up(read_table(spark, root, "metrics"))
 
-    Repeated rows count once; different values at one time all count.
-    """
-    points = _named(read_table(spark, root, "metrics")).where(is_finite(F.col("metric_value")))
+
+def roll_up(metrics: DataFrame) -> DataFrame:
+    """One row per metric and hour. Repeated rows count once; different values at one time all count."""
+    points = _named(metrics).where(is_finite(F.col("metric_value")))
     points = points.select(*SERIES, "metric_timestamp", "metric_value").distinct()
     return points.groupBy(*SERIES, hour_end(F.col("metric_timestamp")).alias("metric_timestamp")).agg(
         F.count(F.lit(1)).alias("n_points"), F.min("metric_value").alias("min_value"),

@@ -56,6 +56,30 @@ def write_metrics(batch: DataFrame, path: str, mode: str = "append") -> None:
     _write_partitioned(batch.select(*cols), path, mode)
 
 
+def replace_points(points: DataFrame, path: str) -> None:
+    """Put metric points in the place of those stored for the same time, batch and metric.
+
+    Each given point is stored once afterwards; other rows stay as they are. Only
+    days that hold a difference are written again, so a repeated call changes nothing.
+    """
+    cols, key = [f.name for f in schemas.METRICS.fields], ["metric_timestamp", "metric_batch_name", "metric_name"]
+    points = points.select(*cols)
+    if not _dataset_has_rows(points, path):
+        write_metrics(points, path)
+        return
+    points = with_metric_date(store_once(points, "points"))
+    table = points.sparkSession.read.parquet(path)
+    stored = table.join(points.select("metric_date", *key), ["metric_date", *key], "left_semi").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("metric_value").alias("stored_value"))
+    wrong = ~(F.col("rows").eqNullSafe(F.lit(1)) & F.col("stored_value").eqNullSafe(F.col("metric_value")))
+    changed = store_once(points.join(stored, key, "left").where(wrong).select(*cols, "metric_date"), "changed")
+    days = changed.select("metric_date").distinct()
+    kept = table.join(days, "metric_date", "left_semi").join(changed.select(*key), key, "left_anti")
+    # the table is read to the end before any of its days is replaced
+    content = store_once(kept.unionByName(changed, allowMissingColumns=True), "days")
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(path)
+
+
 def require_not_null(df: DataFrame, cols: list[str], what: str) -> DataFrame:
     """Fail the job at run time when any of ``cols`` is null."""
     cond = None
