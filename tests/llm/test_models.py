@@ -139,3 +139,17 @@ def test_audit_reads_every_gzip_member(spark, scratch_dir):
             file.write(b"".join(parts))
     found = archives.audit_replicas(spark, f"{scratch_dir}/left", f"{scratch_dir}/right").collect()
     assert sorted((r["node"], r["record_id"], r["state"]) for r in found) == [(i, f"<urn:page:{i}>", "changed") for i in (3, 11, 12, 20, 30, 39)]
+
+
+def test_lost_and_added_records_do_not_move_the_rest(spark, scratch_dir):
+    """Made-up pages: one is lost, one is new, one has other text, and two are equal but for their id."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    pages = [(i, f"u{i}", "same" if i in (8, 9) else f"page {i}") for i in range(40)]
+    other = [(i, u, "new text" if i == 30 else text) for i, u, text in pages if i != 2] + [(50, "u50", "page 50")]
+    for side, rows in (("left", pages), ("right", other)):
+        archives.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/{side}")
+    found = archives.audit_replicas(spark, f"{scratch_dir}/left", f"{scratch_dir}/right").collect()
+    assert sorted((r["record_id"], r["state"]) for r in found) == [
+        ("<urn:page:2>", "missing"), ("<urn:page:30>", "changed"), ("<urn:page:50>", "added")]
+    assert spark.conf.get(setting) == before

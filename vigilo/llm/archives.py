@@ -11,12 +11,13 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigilo.llm.tables import stored
+from vigilo.llm.tables import python_batch_rows, stored
 
 FAN_OUT = 16
 GZIP = b"\x1f\x8b\x08"
@@ -91,8 +92,10 @@ def _next_member(content: bytes, at: int) -> int:
 def unpacked(content: bytes) -> Iterator[tuple[bytes, bytes]]:
     """The archive inside a gzip file in stretches, each with the damaged member that it was read from, if any.
 
-    Archives usually hold one gzip member per record, so after a damaged member
-    reading goes on at the next. Content that is not gzipped is one stretch.
+    Archives usually hold one gzip member per record. A stretch ends where a
+    member begins with a record, so only one is unpacked at a time; after a
+    damaged member reading goes on at the next. Content that is not gzipped is
+    one stretch.
     """
     if not content.startswith(GZIP) and (content.startswith(b"WARC/") or _next_member(content, 0) == len(content)):
         yield content, b""
@@ -106,6 +109,9 @@ def unpacked(content: bytes) -> Iterator[tuple[bytes, bytes]]:
             yield data, content[at:end]
             whole = []
         else:
+            if data.startswith(b"WARC/"):
+                yield b"".join(whole), b""
+                whole = []
             whole.append(data)
         at = end
     yield b"".join(whole), b""
@@ -129,7 +135,10 @@ def hash_content(content: bytes) -> Iterator[tuple[int, int, str, str]]:
 
 
 def hash_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` (its name without Spark's write id), ``node`` (from 0, by offset), ``start, stop, record_id, digest`` of every record."""
+    """``file`` (its name without Spark's write id), ``node`` (from 0, by offset), ``start, stop, record_id, digest`` of every record.
+
+    The rows are stored before this returns; archives go to Python one at a time.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,14 +150,14 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
                     ("file", pa.string()), ("node", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
                     ("record_id", pa.string()), ("digest", pa.string())]))
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(
-        run, "file string, node long, start long, stop long, record_id string, digest string")
+    with python_batch_rows(spark, 1):
+        return stored(spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(
+            run, "file string, node long, start long, stop long, record_id string, digest string"), "fixity")
 
 
 def hash_tree(leaves: DataFrame, fan_out: int = FAN_OUT) -> list[DataFrame]:
-    """Levels of one tree per file, records first and roots last; each node covers ``start`` to ``stop``."""
-    levels = [stored(leaves, "fixity")]
+    """Levels of one tree per file, stored records first and roots last; each node covers ``start`` to ``stop``."""
+    levels = [leaves]
     while not levels[-1].where("node > 0").isEmpty():
         children = F.array_sort(F.collect_list(F.struct("node", "digest")))
         parent = F.floor(F.col("node") / fan_out).alias("parent")
@@ -159,35 +168,52 @@ def hash_tree(leaves: DataFrame, fan_out: int = FAN_OUT) -> list[DataFrame]:
     return levels
 
 
+def _match_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """What became of each record, given those below differing branches of two trees.
+
+    A lost or added record moves all later ones, so records are matched by
+    content first, then by id, and by position where neither is left. Repeats are
+    matched in their order.
+    """
+    numbered = lambda rows, *key: rows.withColumn("nth", F.row_number().over(Window.partitionBy("file", *key).orderBy("node")))
+    by_content = ["file", "digest", "nth"]
+    a, b = numbered(left, "digest"), numbered(right, "digest")
+    a, b = a.join(b, by_content, "left_anti"), b.join(a, by_content, "left_anti")
+    by_id = ["file", "record_id", "nth"]
+    a, b = stored(numbered(a, "record_id"), "fixity"), stored(numbered(b, "record_id"), "fixity")
+    changed = a.join(b, by_id, "left_semi")
+    a, b = a.join(b, by_id, "left_anti"), b.join(a, by_id, "left_anti")
+    in_place = ["file", "node"]
+    states = [(changed, "changed"), (a.join(b, in_place, "left_semi"), "changed"), (a.join(b, in_place, "left_anti"), "missing"),
+              (b.join(a, in_place, "left_anti"), "added")]
+    return reduce(DataFrame.unionByName, [rows.select("file", "node", "start", "stop", "record_id", F.lit(state).alias("state"))
+                                          for rows, state in states])
+
+
 def differing_records(left: list[DataFrame], right: list[DataFrame], fan_out: int = FAN_OUT) -> DataFrame:
     """Records that differ between two replicas, found by descending from differing roots.
 
     ``file, node, start, stop, record_id`` as in the left replica; where it has
     no such record, as in the right one. ``state`` is ``changed``, ``missing`` (in
-    the right) or ``added``.
+    the right) or ``added``. Records that only moved within their file are not listed.
     """
-    depth = max(len(left), len(right))
-    level = lambda tree, k: tree[k] if k < len(tree) else None
     open_nodes = None
-    for k in range(depth - 1, -1, -1):
-        sides = []
-        for tree in (left, right):
-            nodes = level(tree, k)
-            nodes = tree[0].limit(0) if nodes is None else nodes
-            if open_nodes is not None:
-                own = nodes.withColumn("parent", F.floor(F.col("node") / fan_out))
-                nodes = own.join(open_nodes, ["file", "parent"], "left_semi").drop("parent")
-            sides.append(nodes)
-        a, b = sides[0].alias("a"), sides[1].alias("b")
-        same = (F.col("a.file") == F.col("b.file")) & (F.col("a.node") == F.col("b.node"))
-        found = a.join(b, same, "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+    for k in range(max(len(left), len(right)) - 1, -1, -1):
+        sides = [tree[k] if k < len(tree) else tree[0].limit(0) for tree in (left, right)]
+        if open_nodes is not None:
+            sides = [nodes.withColumn("parent", F.floor(F.col("node") / fan_out)).join(open_nodes, ["file", "parent"], "left_semi").drop("parent")
+                     for nodes in sides]
         if k:
-            open_nodes = stored(found.select(F.coalesce("a.file", "b.file").alias("file"), F.coalesce("a.node", "b.node").alias("parent")), "fixity")
-    state = F.when(F.col("b.digest").isNull(), "missing").when(F.col("a.digest").isNull(), "added").otherwise("changed")
-    return found.select(*[F.when(F.col("a.digest").isNotNull(), F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
-                          for c in ("file", "node", "start", "stop", "record_id")], state.alias("state"))
+            a, b = (nodes.select("file", F.col("node").alias("parent"), "digest") for nodes in sides)
+            same = ["file", "parent", "digest"]
+            open_nodes = stored(a.join(b, same, "left_anti").union(b.join(a, same, "left_anti")).select("file", "parent").distinct(), "fixity")
+    return _match_records(*sides)
 
 
 def audit_replicas(spark: SparkSession, left: str, right: str) -> DataFrame:
-    """Compare two folders of WARC files with equal names and locate the records that differ."""
+    """Compare two folders of WARC files with equal names and locate the records that differ.
+
+    A file that only one folder holds has all its records missing or added; empty
+    files have none. Equal records of one file are told apart by their order.
+    """
     return differing_records(hash_tree(hash_records(spark, left)), hash_tree(hash_records(spark, right)))
