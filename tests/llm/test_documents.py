@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from vigilo.llm import decontamination, near_duplicates, repeats, sharding, suffixes
@@ -113,6 +114,13 @@ def test_groups_are_components_of_similar_sets(docs, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_few_pairs_at_the_border_are_given_up():
+    params, rng = near_duplicates.DEFAULT, np.random.default_rng(0)
+    left = np.zeros((50_000, params.hashes), dtype=np.uint32)
+    right = (rng.random(left.shape) >= params.percent / 100).astype(np.uint32)
+    assert len(near_duplicates.similar(left, right, params)) >= (1 - params.miss) * len(left)
+
+
 def test_large_buckets_are_compared_in_blocks(docs):
     small = near_duplicates.NearDuplicateParams(block=3)
     whole = near_duplicates.near_duplicate_groups(docs).collect()

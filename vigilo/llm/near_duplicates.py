@@ -3,7 +3,7 @@
 Documents are sets of word shingles. MinHash signatures, cut into bands, bring
 similar documents into common buckets. Signatures of such candidates are compared
 in batches, and a pair is given up as soon as the posterior chance that it is
-similar enough falls below a chosen miss probability. Survivors are verified on
+similar enough falls below a batch's part of a chosen miss probability. Survivors are verified on
 the full sets.
 
 Groups of copies never meet as pairs: equal sets count as one document from the
@@ -31,7 +31,10 @@ from vigilo.sources.tables import read_table
 
 @dataclass(frozen=True)
 class NearDuplicateParams:
-    """Similarity ``percent`` of shingles of ``words`` words; signature layout; miss probability of each comparison."""
+    """Similarity ``percent`` of shingles of ``words`` words; signature layout.
+
+    ``miss`` bounds the chance that comparing signatures loses a pair just similar enough, over all batches.
+    """
 
     words: int = 5
     percent: int = 75
@@ -103,12 +106,12 @@ def least_matches(params: NearDuplicateParams) -> list[int]:
 
     With a uniform prior, the chance that the similarity reaches ``s`` after m
     of n hashes agreed is the chance of at most m successes in n + 1 trials
-    with probability s.
+    with probability s. Each batch may miss its part of the total.
     """
-    s, least = params.percent / 100, []
+    s, least, miss = params.percent / 100, [], params.miss * params.batch / params.hashes
     for n in range(params.batch, params.hashes + 1, params.batch):
         chance, m = 0.0, -1
-        while chance < params.miss:
+        while chance < miss:
             m += 1
             chance += comb(n + 1, m) * s**m * (1 - s)**(n + 1 - m)
         least.append(m)
