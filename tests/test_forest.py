@@ -1,6 +1,7 @@
 """Isolation forest kernel and the per-metric Spark operators built on it."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -58,6 +59,23 @@ def test_refuses_non_finite():
         FO.fit(X, "m", list("abcdef"), n_estimators=5)
 
 
+def test_packed_columns_differ_where_values_do():
+    rng = np.random.default_rng(3)
+    X = np.hstack([rng.integers(0, 2, (200, 40)), rng.normal(size=(200, 9)).round(1), np.full((200, 1), 7.0)])
+    words, at, mask = FO.pack_columns(X)
+    for a, b in rng.integers(0, 200, (300, 2)):
+        assert np.array_equal(((words[at, a] ^ words[at, b]) & mask) != 0, X[a] != X[b])
+
+
+def test_fit_takes_little_memory():
+    X = np.hstack([_data(700, 4), np.arange(700)[:, None] % 24 == np.arange(34)])
+    tracemalloc.start()
+    FO.fit(X, "m", [str(i) for i in range(38)], n_estimators=250)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_path_length_constants():
     c = FO.average_path_length([1, 2, 256])
     assert c[0] == 0 and c[1] == 1 and abs(c[2] - 10.244770920) < 1e-6
