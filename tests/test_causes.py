@@ -39,6 +39,17 @@ def test_closest_metrics_equal_pairwise_correlations(spark):
     assert got == expected
 
 
+def test_closest_metrics_are_the_same_from_small_blocks(spark, monkeypatch):
+    rows = [("ab"[m % 2], f"m{m}", h, float((h * (m + 3)) % 17 - (h * m) % 5), 20.0) for m in range(9) for h in range(20 + m)]
+    changes = spark.createDataFrame(rows, "metric_batch_name string, metric_name string, hour long, change double, size double")
+    firing = changes.where("metric_name in ('m0', 'm1', 'm5')")
+    found = lambda: {tuple(r)[:5]: round(r["correlation"], 9) for r in C.closest_metrics(changes, firing, most=3).collect()}
+    whole = found()
+    for name in ("FIRING_PER_BLOCK", "METRICS_PER_BLOCK", "METRICS_AT_ONCE"):
+        monkeypatch.setattr(C, name, 2)
+    assert len(whole) == 9 and found() == whole
+
+
 def test_related_metrics_belong_to_firing_ones(spark):
     rows = causes.related_metrics(spark, data_dir("sf0.001")).collect()
     assert rows and max(Counter((r["metric_batch_name"], r["metric_name"]) for r in rows).values()) <= 10
