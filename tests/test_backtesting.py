@@ -188,3 +188,10 @@ def test_a_repeated_training_run_replaces_the_model(spark, scratch_dir):
     for content in (b"first", b"second", b"third"):
         write_models(spark.createDataFrame([("m", "b", "iforest", t, 3, ["x"], content, 0.1)], schemas.MODELS), path)
     assert [r["model"] for r in MD.latest_models(spark.read.parquet(path)).collect()] == [b"third"]
+
+
+def test_drift_report_sends_each_model_once(spark, monkeypatch):
+    calls, score_raw = [], MD.score_raw
+    monkeypatch.setattr(MD, "score_raw", lambda *args, **options: calls.append(args) or score_raw(*args, **options))
+    assert not backtesting.model_drift_report(spark, data_dir("sf0.001")).isEmpty()
+    assert len(calls) == 1

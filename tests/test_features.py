@@ -101,3 +101,21 @@ def test_unlimited_path_gives_the_same_feature_rows(spark):
     chunked = FT.build_features(m, "b", p, as_of)
     assert sorted(map(tuple, short.collect())) == sorted(map(tuple, chunked.collect()))
     assert short.count() == 300 - 3 + 12 - 3
+
+
+def test_finite_vectors_are_told_by_the_lags_of_their_batch(spark):
+    start, nan = dt.datetime(2024, 1, 5, 21), float("nan")
+    values = [1, 2, nan, 4, 5, 6, 7, 8, 9, 10]
+    rows = [(start + dt.timedelta(hours=i), batch, f"m_{batch}", float(v)) for batch in ("short", "long") for i, v in enumerate(values)]
+    params = {"short": FeatureParams(n_lags=1, max_n=50, days=30, max_age_h=72),
+              "long": FeatureParams(n_lags=3, max_n=50, days=30, max_age_h=72, hour_of_day=False, is_am=False, is_weekday=False)}
+    found = FT.feature_vectors_by_batch(spark.createDataFrame(rows, schemas.METRICS), params, dt.datetime(2024, 1, 6, 7), finite=True)
+    kept = {b: sorted(r["metric_value"] for r in found.where(F.col("metric_batch_name") == b).collect()) for b in params}
+    assert kept == {"short": [6, 7, 8, 9, 10], "long": [8, 9, 10]}
+
+
+def test_calendar_vector_holds_the_calendar_columns(spark):
+    hours = spark.range(24 * 7).select((F.lit(dt.datetime(2024, 1, 7)) + F.make_dt_interval(hours="id")).alias("metric_timestamp"))
+    for switches in ((True, True, True), (False, True, False), (False, False, False)):
+        rows = FT.calendar_features(hours, *switches).withColumn("packed", FT.calendar_vector(F.col("metric_timestamp"), *switches)).collect()
+        assert len(rows) == 168 and all(r["packed"] == [r[c] for c in FT.calendar_names(*switches)] for r in rows)
