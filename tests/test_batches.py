@@ -75,3 +75,11 @@ def test_shared_metric_name_is_rejected(spark):
     with pytest.raises(RuntimeError, match="'x'"):
         batches.reject_shared_names(m)
     batches.reject_shared_names(m.where(F.col("metric_batch_name") == "b"))
+
+
+def test_scoring_all_batches_builds_the_training_features_once(spark, monkeypatch):
+    fitted, fit_by_batch = [], batches.MD.fit_by_batch
+    monkeypatch.setattr(batches.MD, "fit_by_batch", lambda rows, *rest: fitted.append(rows) or fit_by_batch(rows, *rest))
+    assert not batches.score_all_batches(spark, data_dir("sf0.001")).isEmpty()
+    # the fits read the stored rows that the check for missing models has read, not the metrics again
+    assert fitted and all("training_rows" in f for rows in fitted for f in rows.inputFiles())
