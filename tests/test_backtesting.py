@@ -195,3 +195,18 @@ def test_drift_report_sends_each_model_once(spark, monkeypatch):
     monkeypatch.setattr(MD, "score_raw", lambda *args, **options: calls.append(args) or score_raw(*args, **options))
     assert not backtesting.model_drift_report(spark, data_dir("sf0.001")).isEmpty()
     assert len(calls) == 1
+
+
+def test_replayed_runs_hold_only_the_points_they_judge(spark, monkeypatch):
+    last, held, judge = dt.datetime(2026, 12, 1), [], A._judge_by_batch
+    monkeypatch.setattr(A, "_judge_by_batch", lambda scored, *rest: held.append(scored) or judge(scored, *rest))
+    times = [last - dt.timedelta(hours=h) for h in range(40)]
+    # the newest two values are no numbers, so the last run reports the point before them
+    points = [(t, "b", "m", float("nan") if h < 2 else 1.0) for h, t in enumerate(times)]
+    metrics, scores = spark.createDataFrame(points, schemas.METRICS), spark.createDataFrame([(t, "m", 0.1, 0.9) for t in times], schemas.SCORES)
+    for min_obs, runs in ((14, 6), (37, 4), (41, 0)):
+        p = A.AlertParams(smooth_n=3, threshold=0.8, max_n=72, days=7, last_n=1, max_age_h=48, min_obs=min_obs)
+        found = A.replay_runs(metrics, scores, {"b": p}, last - dt.timedelta(hours=5), last).collect()
+        assert len(found) == runs
+        assert all(r["newest_ts"] == min(r["run_ts"], times[2]) and r["smooth"] == pytest.approx(0.9) for r in found)
+    assert max(r["count"] for r in held[0].groupBy("run_ts").count().collect()) == 6  # four clean points and two others
