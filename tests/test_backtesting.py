@@ -210,3 +210,22 @@ def test_replayed_runs_hold_only_the_points_they_judge(spark, monkeypatch):
         assert len(found) == runs
         assert all(r["newest_ts"] == min(r["run_ts"], times[2]) and r["smooth"] == pytest.approx(0.9) for r in found)
     assert max(r["count"] for r in held[0].groupBy("run_ts").count().collect()) == 6  # four clean points and two others
+
+
+def test_replayed_runs_with_the_same_points_are_judged_once(spark, monkeypatch):
+    judged, judge = [], A._judge_by_batch
+
+    def watch(scored, *args):
+        judged.append(scored.count())
+        return judge(scored, *args)
+
+    monkeypatch.setattr(A, "_judge_by_batch", watch)
+    last = dt.datetime(2026, 12, 1)
+    p = A.AlertParams(smooth_n=1, threshold=0.8, max_n=5, days=7, last_n=1, max_age_h=20, min_obs=2)
+    days = [last - dt.timedelta(days=d) for d in range(6)]
+    metrics = spark.createDataFrame([(t, "b", "m", 1.0) for t in days], schemas.METRICS)
+    scores = spark.createDataFrame([(t, "m", 0.0, 1.0) for t in days], schemas.SCORES)
+    found = A.replay_runs(metrics, scores, {"b": p}, last - dt.timedelta(hours=47), last).collect()
+    # the runs of each day see the same points, but fire only while the newest is fresh
+    assert judged[0] <= 3 * 3
+    assert sorted(r["run_ts"] for r in found) == [last - h * HOUR for h in range(47, -1, -1) if (48 - h) % 24 <= 20]
